@@ -130,13 +130,30 @@ def null_text_tokens(df: DataFrame, tokens: Iterable[str] = ("NaN",)) -> DataFra
     return df.withColumns(exprs) if exprs else df
 
 
-# DuckDB form of clean_listings over a view named rental_posts, used by the tests as an
-# independent statement of the rule. A text value counts as a number only when it is a
+# DuckDB form of the lenient conversion of a text column, used by the tests as an
+# independent statement of the rule: a text value counts as a number only when it is a
 # plain decimal with optional sign, fraction and exponent; it is then truncated.
-CLEAN_LISTINGS_SQL = r"""
+def lenient_text_int_sql(column: str) -> str:
+    """DuckDB expression converting text `column` to int by the lenient rule."""
+    return (
+        f"CASE WHEN regexp_full_match({column}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"THEN TRY_CAST(trunc(TRY_CAST(trim({column}, E' \\t\\r\\n') AS DOUBLE)) AS INTEGER) END"
+    )
+
+
+# DuckDB form of the completeness rule over the 18 kept raw columns.
+COMPLETE_ROW_SQL = """id IS NOT NULL AND region IS NOT NULL AND price IS NOT NULL AND type IS NOT NULL
+  AND sqfeet IS NOT NULL AND beds IS NOT NULL AND baths IS NOT NULL AND NOT isnan(baths)
+  AND cats_allowed IS NOT NULL AND dogs_allowed IS NOT NULL AND smoking_allowed IS NOT NULL
+  AND wheelchair_access IS NOT NULL AND electric_vehicle_charge IS NOT NULL
+  AND comes_furnished IS NOT NULL AND laundry_options IS NOT NULL
+  AND parking_options IS NOT NULL AND state IS NOT NULL AND posted_at IS NOT NULL
+  AND scraped_at IS NOT NULL"""
+
+# DuckDB form of clean_listings over a view named rental_posts.
+CLEAN_LISTINGS_SQL = f"""
 SELECT id, region,
-       CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-            THEN TRY_CAST(trunc(TRY_CAST(trim(price, E' \t\r\n') AS DOUBLE)) AS INTEGER) END AS price,
+       {lenient_text_int_sql("price")} AS price,
        type,
        TRY_CAST(sqfeet AS INTEGER) AS sqfeet,
        TRY_CAST(beds AS INTEGER) AS beds,
@@ -147,11 +164,21 @@ SELECT id, region,
        laundry_options, parking_options, state, posted_at, scraped_at,
        split_part(region, '/', 1) AS region_first
 FROM rental_posts
-WHERE id IS NOT NULL AND region IS NOT NULL AND price IS NOT NULL AND type IS NOT NULL
-  AND sqfeet IS NOT NULL AND beds IS NOT NULL AND baths IS NOT NULL AND NOT isnan(baths)
-  AND cats_allowed IS NOT NULL AND dogs_allowed IS NOT NULL AND smoking_allowed IS NOT NULL
-  AND wheelchair_access IS NOT NULL AND electric_vehicle_charge IS NOT NULL
-  AND comes_furnished IS NOT NULL AND laundry_options IS NOT NULL
-  AND parking_options IS NOT NULL AND state IS NOT NULL AND posted_at IS NOT NULL
-  AND scraped_at IS NOT NULL
+WHERE {COMPLETE_ROW_SQL}
 """
+
+
+def clean_export_records(records: DataFrame) -> DataFrame:
+    """Clean all-text export records the way clean_listings cleans the crawl.
+
+    The one difference: CSV writes a missing number as 'NaN', so that text counts as
+    missing too before the completeness rule runs.
+    """
+    require_columns(records)
+    return (
+        records.transform(drop_columns)
+        .transform(null_text_tokens)
+        .transform(add_region_first)
+        .transform(drop_incomplete)
+        .transform(cast_integers)
+    )

@@ -47,4 +47,5 @@ def publish_listing_reports(raw: DataFrame, out_dir: str, k: int = TOP_K) -> dic
 
 def read_published_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """The twelve published reports read back and stacked in long form."""
-    return reports_long(read_reports(spark, out_dir, [spec.name for spec in REPORTS]))
+    schemas = {spec.name: spec.schema for spec in REPORTS}
+    return reports_long(read_reports(spark, out_dir, list(schemas), schemas=schemas))

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.functions.columns import REGION_KEY
 from rentlens.operators.aggregates import (
@@ -61,6 +62,14 @@ class ReportSpec:
     def columns(self) -> tuple[str, ...]:
         return (self.key,) + self.value_columns
 
+    @property
+    def schema(self) -> T.StructType:
+        value_type = T.DoubleType() if self.measure else T.LongType()
+        return T.StructType(
+            [T.StructField(self.key, T.StringType())]
+            + [T.StructField(c, value_type) for c in self.value_columns]
+        )
+
 
 # The twelve reports of the batch job, in the order the job publishes them.
 REPORTS: tuple[ReportSpec, ...] = (

@@ -8,8 +8,10 @@ else, so the base folder may also hold the input or other jobs' outputs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def report_path(base_path: str, name: str) -> str:
@@ -36,11 +38,37 @@ def write_report(df: DataFrame, base_path: str, name: str, format: str = "parque
     return path
 
 
-def write_reports(reports: Mapping[str, DataFrame], base_path: str, format: str = "parquet", mode: str = "overwrite") -> dict[str, str]:
-    """Publish every report under its own name; returns name -> path."""
-    return {name: write_report(df, base_path, name, format, mode) for name, df in reports.items()}
+def write_reports(
+    reports: Mapping[str, DataFrame],
+    base_path: str,
+    format: str = "parquet",
+    mode: str = "overwrite",
+    parallelism: int = 4,
+) -> dict[str, str]:
+    """Publish every report under its own name; returns name -> path.
+
+    Report jobs are small and independent, so up to `parallelism` of them are submitted
+    at once from driver threads and share the cluster's cores.
+    """
+    if parallelism <= 1 or len(reports) <= 1:
+        return {name: write_report(df, base_path, name, format, mode) for name, df in reports.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(write_report, df, base_path, name, format, mode) for name, df in reports.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
-def read_reports(spark: SparkSession, base_path: str, names: Iterable[str], format: str = "parquet") -> dict[str, DataFrame]:
-    """Read published reports back, name -> DataFrame."""
-    return {name: spark.read.format(format).load(report_path(base_path, name)) for name in names}
+def read_reports(
+    spark: SparkSession,
+    base_path: str,
+    names: Iterable[str],
+    format: str = "parquet",
+    schemas: Mapping[str, T.StructType] | None = None,
+) -> dict[str, DataFrame]:
+    """Read published reports back, name -> DataFrame; known schemas skip inference."""
+    out = {}
+    for name in names:
+        reader = spark.read.format(format)
+        if schemas and name in schemas:
+            reader = reader.schema(schemas[name])
+        out[name] = reader.load(report_path(base_path, name))
+    return out
