@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators.cleaning import clean_listings as clean
 from rentlens.plans import reports as r
+from rentlens.operators.sightings import latest_sightings
 from rentlens.plans.batch import publish_listing_reports, read_published_reports
+from rentlens.plans.storage import read_by_state, write_by_state
 from rentlens.session import shared_dir
 from rentlens.sources.tables import read_table
 
@@ -91,3 +93,18 @@ def listing_reports_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = shared_dir(spark, "listing-reports")
     publish_listing_reports(raw_listings(spark, tables_dir), out_dir)
     return read_published_reports(spark, out_dir)
+
+
+def reports_on_latest_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job over each listing's latest sighting only, read back in long form."""
+    out_dir = shared_dir(spark, "latest-sighting-reports")
+    publish_listing_reports(latest_sightings(raw_listings(spark, tables_dir)), out_dir)
+    return read_published_reports(spark, out_dir)
+
+
+def store_clean_listings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned listings partitioned by state and read the table back."""
+    listings = cleaned_listings(spark, tables_dir)
+    path = shared_dir(spark, "listings-by-state")
+    write_by_state(listings, path)
+    return read_by_state(spark, path, listings.schema)

@@ -38,3 +38,13 @@ ANALYTICS_ORACLES = {name: with_listings(sql) for name, sql in ANALYTICS_SQL.ite
 
 # DuckDB SQL of the raw-data quality queries (they read rental_posts directly).
 QUALITY_ORACLES = dict(QUALITY_SQL)
+
+# The latest sighting of every listing, as DuckDB SQL over rental_posts.
+LATEST_SIGHTINGS_SQL = """SELECT * FROM rental_posts
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) = 1"""
+
+# The twelve reports in long form over each listing's latest sighting.
+LATEST_REPORTS_LONG_ORACLE = (
+    f"WITH latest_posts AS ({LATEST_SIGHTINGS_SQL}), "
+    + REPORTS_LONG_ORACLE[len("WITH "):].replace("FROM rental_posts", "FROM latest_posts")
+)
