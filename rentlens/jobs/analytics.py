@@ -205,3 +205,11 @@ FROM listings GROUP BY state, region_first""",
     "approx_heavy_regions": """SELECT state, region_first, count(*) AS approx_count FROM listings
 GROUP BY state, region_first HAVING count(*) >= 0.01 * (SELECT count(*) FROM listings)""",
 }
+
+
+def rent_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the rent model on the cleaned listings and score every listing."""
+    from rentlens.plans.model import fit_rent_model, score_listings
+
+    listings = cleaned_listings(spark, tables_dir)
+    return score_listings(fit_rent_model(listings, evaluate=False), listings)
