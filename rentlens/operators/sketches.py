@@ -1,9 +1,11 @@
 """Approximate aggregates with bounded memory per group: quantiles and distinct counts.
 
 percentile_approx keeps a Greenwald-Khanna summary per group and returns values that
-occur in the data; approx_count_distinct keeps a HyperLogLog++ sketch. Both merge
-partial sketches across tasks, so a group holding a third of all rows costs one sketch
-per task, not its rows.
+occur in the data. Distinct counts use the DataSketches HyperLogLog aggregate
+(hll_sketch_agg), which stores exact hashes while a group is small and switches to
+registers as it grows, so small groups are counted exactly and large ones within a
+fraction of a percent. Both merge partial sketches across tasks, so a group holding a
+third of all rows costs one sketch per task, not its rows.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 # Relative rank error of 1/accuracy; 10000 keeps ranks within 0.01% of the count.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog register count: 2^14 registers, about 0.8% standard error.
+DISTINCT_LG_K = 14
 
 
 def approx_quantiles(df: DataFrame, by: str | Sequence[str], column: str, fractions: Sequence[float], name: str) -> DataFrame:
@@ -48,7 +50,7 @@ def approx_median(df: DataFrame, by: str | Sequence[str], column: str, name: str
 def approx_distinct(df: DataFrame, by: str | Sequence[str], column: str, name: str, with_rows: bool = False) -> DataFrame:
     """Per group: approximate number of distinct `column` values (and the row count)."""
     keys = [by] if isinstance(by, str) else list(by)
-    aggs = [F.approx_count_distinct(column, DISTINCT_RSD).alias(name)]
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_LG_K)).alias(name)]
     if with_rows:
         aggs.insert(0, F.count(F.lit(1)).alias("n_rows"))
     return df.groupBy(*keys).agg(*aggs)
