@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.operators.aggregates import group_mean
 from rentlens.operators.cleaning import clean_listings as clean
+from rentlens.operators.cleaning import drop_columns, filter_state
 from rentlens.plans import reports as r
 from rentlens.operators.sightings import latest_sightings
 from rentlens.plans.batch import publish_listing_reports, read_published_reports
@@ -108,3 +110,26 @@ def store_clean_listings_by_state(spark: SparkSession, tables_dir: str) -> DataF
     path = shared_dir(spark, "listings-by-state")
     write_by_state(listings, path)
     return read_by_state(spark, path, listings.schema)
+
+
+def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows without the free-text, link and location columns no report uses."""
+    return drop_columns(raw_listings(spark, tables_dir))
+
+
+def clean_listings_ca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned California listings; the state filter is pushed into the file scan."""
+    return filter_state(cleaned_listings(spark, tables_dir), "ca")
+
+
+def mean_price_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rent of every state, unranked."""
+    return group_mean(cleaned_listings(spark, tables_dir), "state", "price")
+
+
+# DuckDB statements of the three queries above over the raw rental_posts view.
+DROP_UNUSED_COLUMNS_SQL = """SELECT * EXCLUDE (reviews, description, region_url, image_url, url, lat, long)
+FROM rental_posts"""
+CLEAN_LISTINGS_CA_SQL = "SELECT * FROM listings WHERE state = 'ca'"
+MEAN_PRICE_BY_STATE_SQL = """SELECT state, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM listings GROUP BY state"""

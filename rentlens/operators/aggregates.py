@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rentlens.functions.columns import BED_BUCKETS, REGION_KEY, TYPE_BUCKETS
 
 # Count columns of the pet reports, as output column -> (flag column, flag value).
-# cats_disallowed_count is the number the original charts label "cats allowed".
 PET_FLAGS = {
     "cats_disallowed_count": ("cats_allowed", 0),
     "dogs_allowed_count": ("dogs_allowed", 1),

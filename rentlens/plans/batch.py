@@ -1,6 +1,6 @@
 """The batch report job: clean once, summarise once, publish twelve reports.
 
-The original job rescanned and recleaned its input for every report. Here the cleaned
+Rather than rescanning and recleaning the input for every report, the cleaned
 rows are aggregated once into the additive (state, region_first) summary, a table as
 small as the number of regions; it is cached and every report is rolled up from it, so
 the input is scanned once for all twelve outputs.
@@ -40,6 +40,7 @@ def publish_listing_reports(raw: DataFrame, out_dir: str, k: int = TOP_K) -> dic
     """
     reports, summary = compute_reports(clean_listings(raw), k)
     try:
+        summary.count()  # fill the cache once before the report writes run side by side
         return write_reports(reports, out_dir)
     finally:
         summary.unpersist()

@@ -36,6 +36,7 @@ def publish_export_reports(records: DataFrame, out_dir: str) -> dict[str, str]:
     """Clean export records and publish the twelve reports below `out_dir`."""
     reports, summary = compute_reports(clean_export_records(records))
     try:
+        summary.count()  # fill the cache once before the report writes run side by side
         return write_reports(reports, out_dir)
     finally:
         summary.unpersist()

@@ -124,6 +124,7 @@ def publish_committed(spark: SparkSession, state_dir: str, out_dir: str) -> dict
             return {}
         raise
     try:
+        summary.count()  # fill the cache once before the report writes run side by side
         return write_reports(all_reports_from_summary(summary), out_dir)
     finally:
         summary.unpersist()

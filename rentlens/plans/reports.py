@@ -1,4 +1,4 @@
-"""The twelve listing reports of the original batch job.
+"""The twelve listing reports of the batch job.
 
 Two shapes cover them, each optionally limited to one state:
 
@@ -9,10 +9,10 @@ Each report can be computed straight from the cleaned listings (one scan, one sh
 or rolled up from the additive per (state, region_first) summary, which lets a batch
 build all twelve from a single scan of the input.
 
-Two deliberate departures from the original charts: the per-state bedroom report is the
-query as written (the chart reused the California regions), and the pet reports carry
-both the count of ``cats_allowed = 0`` that the chart labelled "cats allowed" and the
-count of ``cats_allowed = 1`` that the label promises.
+The per-state bedroom report groups by state. The pet reports carry both the count of
+``cats_allowed = 0`` (``cats_disallowed_count``) and of ``cats_allowed = 1``
+(``cats_allowed_count``) next to ``dogs_allowed = 1``, so neither reading of a
+"cats" bar is lost.
 """
 
 from __future__ import annotations

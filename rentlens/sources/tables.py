@@ -65,10 +65,10 @@ def read_listing_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_listing_export_default(spark: SparkSession, path: str) -> DataFrame:
-    """Read export CSV files the way the original job read its input.
+    """Read export CSV files with the reader's defaults: header, inferred types.
 
     Header, inferred types and default one-line-per-record parsing: a quoted line break
     splits a record, which can turn numeric columns into text. Kept for comparison with
-    the original numbers; use read_listing_export for correct records.
+    jobs that read CSV this way; use read_listing_export for correct records.
     """
     return spark.read.option("header", True).option("inferSchema", True).csv(path)

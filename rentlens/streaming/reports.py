@@ -56,6 +56,7 @@ def publish_from_summary(out_dir: str, reports: Mapping[str, SummaryReport]) ->
     def publish(summary: DataFrame, batch_id: int) -> None:
         summary.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            summary.count()  # fill the cache once before the report writes run side by side
             write_reports({name: build(summary) for name, build in reports.items()}, out_dir)
         finally:
             summary.unpersist()

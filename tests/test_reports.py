@@ -6,7 +6,7 @@ import pytest
 
 from rentlens.jobs import reports as jobs
 from rentlens.operators.cleaning import CLEAN_LISTINGS_SQL
-from rentlens.plans.oracles import REPORT_ORACLES
+from rentlens.plans.oracles import REPORT_ORACLES, with_listings
 from rentlens.plans.reports import REPORTS
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -29,3 +29,11 @@ def test_report_matches_sql(spark, sf01, spec):
 def test_report_on_odd_rows(spark, odd, spec):
     got = getattr(jobs, spec.name)(spark, odd)
     assert_same_rows(got.collect(), duck_rows(odd, REPORT_ORACLES[spec.name]), ordered=spec.kind != "counts")
+
+
+@pytest.mark.parametrize("name", ["drop_unused_columns", "clean_listings_ca", "mean_price_by_state"])
+def test_single_operator_queries(spark, odd, name):
+    sql = getattr(jobs, f"{name.upper()}_SQL")
+    if name != "drop_unused_columns":
+        sql = with_listings(sql)
+    assert_same_rows(getattr(jobs, name)(spark, odd).collect(), duck_rows(odd, sql))
