@@ -98,9 +98,13 @@ def listing_reports_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reports_on_latest_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch job over each listing's latest sighting only, read back in long form."""
+    """The batch job over each listing's latest sighting only, read back in long form.
+
+    Which row is latest depends only on id and scraped_at, so the columns the cleaning
+    drops (long descriptions, links) are dropped first and never cross the shuffle.
+    """
     out_dir = shared_dir(spark, "latest-sighting-reports")
-    publish_listing_reports(latest_sightings(raw_listings(spark, tables_dir)), out_dir)
+    publish_listing_reports(latest_sightings(drop_columns(raw_listings(spark, tables_dir))), out_dir)
     return read_published_reports(spark, out_dir)
 
 

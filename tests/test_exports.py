@@ -72,6 +72,9 @@ def test_record_assembly_edge_cases(spark):
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     records = assemble_records(df)
+    for block in (1, 2, 3):
+        small = assemble_records(df, block_lines=block)
+        assert Counter(tuple(r) for r in small.collect()) == Counter(tuple(r) for r in records.collect())
     schema = EXPORT_SCHEMA.__class__(EXPORT_SCHEMA.fields[:3])
     parsed = sorted(tuple(r) for r in parse_records(records, schema, keep=["file_name", "first_line_no"]).collect())
     assert parsed == [
@@ -85,6 +88,14 @@ def test_record_assembly_edge_cases(spark):
     assert counts[("f1", 8)] == 4 and counts[("f1", 7)] == 2 and counts[("f1", 2)] == 3
 
 
+@pytest.mark.parametrize("block_lines", [7, 64])
+def test_small_blocks_match_csv_module(spark, sf01, block_lines):
+    expected, _ = _brute_force(sf01)
+    lines = spark.read.parquet(f"{sf01}/export_lines.parquet")
+    records = parse_records(assemble_records(lines, block_lines=block_lines), EXPORT_SCHEMA)
+    assert Counter(tuple(r) for r in records.collect()) == Counter(expected)
+
+
 def test_file_reader_matches_line_assembly(spark, sf01, scratch_dir):
     lines = pq.read_table(f"{sf01}/export_lines.parquet").to_pylist()
     files = defaultdict(list)
