@@ -7,7 +7,8 @@ import pytest
 from rentlens.jobs import reports as jobs
 from rentlens.operators.cleaning import CLEAN_LISTINGS_SQL
 from rentlens.plans.oracles import REPORT_ORACLES, with_listings
-from rentlens.plans.reports import REPORTS
+from rentlens.operators.cleaning import clean_listings
+from rentlens.plans.reports import REPORTS, build_report
 from tests.conftest import assert_same_rows, duck_rows
 
 
@@ -37,3 +38,13 @@ def test_single_operator_queries(spark, odd, name):
     if name != "drop_unused_columns":
         sql = with_listings(sql)
     assert_same_rows(getattr(jobs, name)(spark, odd).collect(), duck_rows(odd, sql))
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf01):
+    raw = spark.read.parquet(f"{sf01}/rental_posts.parquet")
+    for spec in REPORTS:
+        one = [tuple(r) for r in build_report(clean_listings(raw.repartition(1)), spec).collect()]
+        many = [tuple(r) for r in build_report(clean_listings(raw.repartition(7)), spec).collect()]
+        if spec.kind == "counts":
+            one, many = sorted(one), sorted(many)
+        assert one == many, spec.name

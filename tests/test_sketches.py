@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
+
 from rentlens.jobs import analytics
 from rentlens.plans.oracles import with_listings
 from tests.conftest import duck_rows
@@ -24,7 +26,9 @@ def _rank_ok(values, value, fraction):
     return any(abs(r - fraction * n) <= 0.01 * n + 1 for r in ranks)
 
 
-def test_approx_median_within_rank_bound(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_approx_median_within_rank_bound(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     exact = _prices_by(sf01, "state")
     got = analytics.approx_median_price_by_state(spark, sf01).collect()
     assert {r["state"] for r in got} == set(exact)
@@ -33,7 +37,9 @@ def test_approx_median_within_rank_bound(spark, sf01):
         assert _rank_ok(exact[r["state"]], r["approx_median_price"], 0.5)
 
 
-def test_approx_deciles_within_rank_bound(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_approx_deciles_within_rank_bound(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     exact = _prices_by(sf01, "region_first", "AND state = 'ca'")
     got = analytics.approx_price_deciles_by_region_ca(spark, sf01).collect()
     assert {r["region_first"] for r in got} == set(exact)
@@ -44,7 +50,9 @@ def test_approx_deciles_within_rank_bound(spark, sf01):
             assert _rank_ok(exact[r["region_first"]], v, (i + 1) / 10)
 
 
-def test_approx_distinct_regions_within_five_percent(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_approx_distinct_regions_within_five_percent(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     exact = dict(duck_rows(sf01, with_listings("SELECT state, count(DISTINCT region_first) FROM listings GROUP BY state")))
     got = {r["state"]: r["approx_regions"] for r in analytics.approx_distinct_regions_by_state(spark, sf01).collect()}
     assert set(got) == set(exact)
@@ -52,7 +60,9 @@ def test_approx_distinct_regions_within_five_percent(spark, sf01):
         assert math.floor(n * 0.95) <= got[state] <= math.ceil(n * 1.05)
 
 
-def test_approx_distinct_listings_within_five_percent(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_approx_distinct_listings_within_five_percent(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     exact = {
         s: (rows, ids)
         for s, rows, ids in duck_rows(
