@@ -15,9 +15,12 @@ def write_by_state(listings: DataFrame, path: str) -> None:
     """Write cleaned listings to `path`, one partition per state value; a rerun replaces the table.
 
     Rows are clustered by state before writing so each task writes few files per state.
+    The rebalance hint lets adaptive execution split a state that holds a large share
+    of the rows over several tasks (and merge small states), instead of one task per
+    state.
     """
     (
-        listings.repartition("state")
+        listings.hint("rebalance", "state")
         .write.mode("overwrite")
         .partitionBy("state")
         .parquet(path)
