@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.jobs.reports import raw_listings
 from rentlens.operators import quality as q
+from rentlens.plans import crawl_history
 from rentlens.operators import sightings as s
 from rentlens.functions.text import region_prefix as region_prefix_expr
 from rentlens.operators.cleaning import COMPLETE_ROW_SQL, lenient_text_int_sql
@@ -155,3 +156,31 @@ WHERE state IS NOT NULL AND state NOT IN (SELECT state FROM state_codes) GROUP B
 FROM region_sites s LEFT JOIN rental_posts p ON p.region_url = s.region_url
 GROUP BY s.region_url, s.region, s.state""",
 }
+
+
+def price_changes_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose asking rent changed between sightings, per region."""
+    return crawl_history.price_changes_by_region(raw_listings(spark, tables_dir))
+
+
+def listing_lifetime_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from posting to last sighting, per state."""
+    return crawl_history.listing_lifetime_by_state(raw_listings(spark, tables_dir))
+
+
+# DuckDB statement of price_changes_by_region over the raw rental_posts view.
+PRICE_CHANGES_BY_REGION_SQL = f"""WITH history AS (
+  SELECT id, count(*) AS n_sightings, count(DISTINCT price) AS n_price_texts,
+         arg_min_null({_LENIENT_SQL['price']}, scraped_at) AS first_rent,
+         arg_max_null({_LENIENT_SQL['price']}, scraped_at) AS last_rent,
+         arg_max_null(state, scraped_at) AS state,
+         arg_max_null(split_part(region, '/', 1), scraped_at) AS region_first
+  FROM rental_posts GROUP BY id)
+SELECT state, region_first, count(*) AS n_listings,
+       count(*) FILTER (WHERE n_sightings >= 2) AS n_seen_again,
+       count(*) FILTER (WHERE n_price_texts >= 2) AS n_price_changed,
+       CAST(count(*) FILTER (WHERE n_price_texts >= 2) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE n_sightings >= 2), 0) AS changed_share,
+       CAST(sum(last_rent - first_rent) FILTER (WHERE n_price_texts >= 2) AS DOUBLE)
+         / nullif(count(last_rent - first_rent) FILTER (WHERE n_price_texts >= 2), 0) AS avg_rent_change
+FROM history GROUP BY state, region_first"""

@@ -25,3 +25,31 @@ def test_quality_query_matches_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     got = getattr(quality, name)(spark, tables)
     assert_same_rows(got.collect(), duck_rows(tables, QUALITY_ORACLES[name]))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_price_changes_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = quality.price_changes_by_region(spark, tables)
+    assert_same_rows(got.collect(), duck_rows(tables, quality.PRICE_CHANGES_BY_REGION_SQL))
+
+
+def test_listing_lifetime_against_exact(spark, odd):
+    history = duck_rows(
+        odd,
+        """SELECT arg_max_null(state, scraped_at), epoch_us(max(scraped_at)) - epoch_us(min(posted_at))
+           FROM rental_posts GROUP BY id HAVING min(posted_at) IS NOT NULL""",
+    )
+    by_state = {}
+    for state, micros in history:
+        by_state.setdefault(state, []).append(micros / 86400e6)
+    got = quality.listing_lifetime_by_state(spark, odd).collect()
+    assert {r["state"] for r in got} == set(by_state)
+    for r in got:
+        days = sorted(by_state[r["state"]])
+        n = len(days)
+        assert r["n_listings"] == n
+        assert abs(r["avg_lifetime_days"] - sum(days) / n) < 1e-6
+        for value, fraction in ((r["median_lifetime_days"], 0.5), (r["p90_lifetime_days"], 0.9)):
+            ranks = [i + 1 for i, d in enumerate(days) if abs(d - value) < 1e-9]
+            assert any(abs(k - fraction * n) <= 0.01 * n + 1 for k in ranks)
