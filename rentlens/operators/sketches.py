@@ -11,6 +11,7 @@ third of all rows costs one sketch per task, not its rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,4 +65,5 @@ def heavy_groups(df: DataFrame, keys: Sequence[str], share: float, name: str = "
     """
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     total = counted.select(F.sum(name)).scalar()
-    return counted.where(F.col(name) >= F.lit(share) * total)
+    # An exact decimal share, so a group holding exactly that share is never lost to rounding.
+    return counted.where(F.col(name) >= F.lit(Decimal(str(share))) * total)

@@ -43,7 +43,7 @@ def write_reports(
     base_path: str,
     format: str = "parquet",
     mode: str = "overwrite",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> dict[str, str]:
     """Publish every report under its own name; returns name -> path.
 
