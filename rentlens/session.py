@@ -28,13 +28,19 @@ def local_session(app_name: str = "rentlens", cores: str = "*", shuffle_partitio
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only if none is set."""
+    """The session's shared checkpoint folder.
+
+    Only a local-mode session without one gets a fresh local folder; on a cluster the
+    folder must be configured, because executors on other machines write below it.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
     local = tempfile.mkdtemp(prefix="rentlens-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
