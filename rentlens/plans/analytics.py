@@ -61,8 +61,10 @@ def mean_price_by_state_region(listings: DataFrame) -> DataFrame:
 
 
 def state_summary(listings: DataFrame) -> DataFrame:
-    """Per state: count, mean rent and floor area, and every bucket count."""
-    return summary_to_state_summary(listing_summary(listings))
+    """Per state: count, mean rent and floor area, and every bucket count (one shuffle)."""
+    return with_means(listing_summary(listings, keys=("state",))).select(
+        "state", "n_listings", "avg_price", "avg_sqfeet", *TYPE_COLUMNS, *BED_COLUMNS, *PET_COLUMNS
+    )
 
 
 def summary_to_state_summary(summary: DataFrame) -> DataFrame:
