@@ -94,12 +94,28 @@ def commit_days(spark: SparkSession, state_dir: str, days: list) -> None:
     commits.coalesce(1).write.mode("append").parquet(commits_path)
 
 
-def refresh_reports(raw: DataFrame, state_dir: str, out_dir: str, max_batches: int | None = None) -> list:
+def refresh_reports(
+    raw: DataFrame,
+    state_dir: str,
+    out_dir: str,
+    max_batches: int | None = None,
+    publish_each_batch: bool = False,
+) -> list:
     """Process the pending day batches of `raw` and republish the twelve reports.
 
+    By default the pending days are summarised in one pass, committed together and the
+    reports republished once. With `publish_each_batch` every day is summarised,
+    committed and published on its own, in day order (one pass per day).
     Returns the days committed by this run, in order.
     """
     spark = raw.sparkSession
+    if publish_each_batch:
+        pending, days = pending_batches(raw, state_dir, max_batches)
+        for day in days:
+            write_partials(pending.where(F.col("day") == F.lit(day)), state_dir)
+            commit_days(spark, state_dir, [day])
+            publish_committed(spark, state_dir, out_dir)
+        return days
     days = write_pending_partials(raw, state_dir, max_batches)
     if days:
         commit_days(spark, state_dir, days)

@@ -67,8 +67,11 @@ def test_incremental_prefixes_and_restart(spark, sf001, scratch_dir):
     refresh_reports(raw, state, out, max_batches=0)
     assert _long(read_published_reports(spark, out)) == _expected_long(prefix)
     assert [r["day"] for r in committed_days(spark, state).orderBy("day").collect()] == first
+    one_by_one = refresh_reports(raw, state, out, max_batches=2, publish_each_batch=True)
+    assert one_by_one == stopped[:2]
+    assert _long(read_published_reports(spark, out)) == _expected_long(raw.where(day.isin(first + one_by_one)))
     second = refresh_reports(raw, state, out)
-    assert second[: len(stopped)] == stopped
+    assert second[: len(stopped) - 2] == stopped[2:]
     assert refresh_reports(raw, state, out) == []
     assert _long(read_published_reports(spark, out)) == _expected_long(raw)
 
