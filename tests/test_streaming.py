@@ -102,3 +102,19 @@ def test_daily_posts_drop_rows_later_than_allowance(spark, tmp_path):
         start_daily_posts(listing_row_stream(spark, watch, schema), out, cp, lateness="2 days").awaitTermination()
     got = {(r["state"], r["day_start"]): r["n_listings"] for r in spark.read.parquet(out).collect()}
     assert got == {("ca", day): 2, ("ca", day + dt.timedelta(days=10)): 1}
+
+
+def test_upsert_replay_and_late_rows(spark, tmp_path):
+    from rentlens.streaming.upsert import merge_batch
+
+    schema = "id bigint, price string, scraped_at timestamp"
+    t = dt.datetime(2026, 5, 1)
+    target = str(tmp_path / "current")
+    # Made-up sightings of two listings.
+    first = spark.createDataFrame([(1, "900", t), (2, "1500", t), (1, "950", t + dt.timedelta(days=1))], schema)
+    merge_batch(first, 0, target, n_buckets=4)
+    late = spark.createDataFrame([(1, "800", t - dt.timedelta(days=3)), (2, "1400", t + dt.timedelta(days=2))], schema)
+    merge_batch(late, 1, target, n_buckets=4)
+    merge_batch(late, 1, target, n_buckets=4)  # a replayed batch gives the same table
+    got = sorted(tuple(r) for r in read_current(spark, target, first.schema).collect())
+    assert got == [(1, "950", t + dt.timedelta(days=1)), (2, "1400", t + dt.timedelta(days=2))]
