@@ -213,3 +213,8 @@ def rent_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     listings = cleaned_listings(spark, tables_dir)
     return score_listings(fit_rent_model(listings, evaluate=False), listings)
+
+
+def rent_outliers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings with rents far outside their region's interquartile range."""
+    return a.rent_outliers_by_region(cleaned_listings(spark, tables_dir))

@@ -180,3 +180,28 @@ def census_region_mean_price(listings: DataFrame, states: DataFrame) -> DataFram
         F.sum("n").alias("n_listings"),
         mean_from(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"),
     )
+
+
+def rent_outliers_by_region(listings: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Listings whose rent lies more than `factor` interquartile ranges outside their
+    (state, region_first) quartiles, such as placeholder rents of 0 or 99999.
+
+    Quartiles are approximate per region (exact for regions of up to about ten thousand
+    priced rows); the quartile table has one row per region, so the join back to the
+    listings broadcasts it after adaptive execution has measured it.
+    """
+    priced = listings.where(F.col("price").isNotNull())
+    quartiles = priced.groupBy("state", REGION_KEY).agg(
+        F.percentile_approx("price", [0.25, 0.75], 10000).alias("_q")
+    )
+    bounds = quartiles.select(
+        "state", REGION_KEY, F.col("_q")[0].alias("q1_price"), F.col("_q")[1].alias("q3_price")
+    )
+    iqr = F.col("q3_price") - F.col("q1_price")
+    low = F.col("price") < F.col("q1_price") - F.lit(factor) * iqr
+    high = F.col("price") > F.col("q3_price") + F.lit(factor) * iqr
+    return (
+        priced.join(bounds, ["state", REGION_KEY])
+        .where(low | high)
+        .select("id", "scraped_at", "state", REGION_KEY, "price", "q1_price", "q3_price")
+    )

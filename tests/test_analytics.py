@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from rentlens.jobs import analytics, quality
-from rentlens.plans.oracles import ANALYTICS_ORACLES, QUALITY_ORACLES
+from rentlens.plans.oracles import ANALYTICS_ORACLES, QUALITY_ORACLES, with_listings
 from tests.conftest import assert_same_rows, duck_rows
 
 ORDERED = {"cheapest_states_named"}
@@ -53,3 +55,20 @@ def test_listing_lifetime_against_exact(spark, odd):
         for value, fraction in ((r["median_lifetime_days"], 0.5), (r["p90_lifetime_days"], 0.9)):
             ranks = [i + 1 for i, d in enumerate(days) if abs(d - value) < 1e-9]
             assert any(abs(k - fraction * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_rent_outliers_against_exact_quartiles(spark, odd):
+    rows = duck_rows(odd, with_listings("SELECT id, scraped_at, state, region_first, price FROM listings WHERE price IS NOT NULL"))
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[2], r[3]), []).append(r)
+    expected = []
+    for members in groups.values():
+        prices = sorted(m[4] for m in members)
+        n = len(prices)
+        q1, q3 = prices[math.ceil(0.25 * n) - 1], prices[math.ceil(0.75 * n) - 1]
+        for m in members:
+            if m[4] < q1 - 3 * (q3 - q1) or m[4] > q3 + 3 * (q3 - q1):
+                expected.append(tuple(m) + (q1, q3))
+    got = analytics.rent_outliers_by_region(spark, odd).collect()
+    assert_same_rows(got, expected)

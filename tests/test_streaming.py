@@ -16,7 +16,7 @@ from rentlens.plans.batch import compute_reports, read_published_reports, report
 from rentlens.sources.tables import read_table
 from rentlens.streaming.clean_append import start_clean_append
 from rentlens.streaming.reports import listing_row_stream, start_report_stream
-from rentlens.streaming.upsert import read_current, start_latest_upsert
+from rentlens.streaming.upsert import merge_batch, read_current, start_latest_upsert
 from rentlens.streaming.windowed import start_daily_posts
 
 
@@ -105,8 +105,6 @@ def test_daily_posts_drop_rows_later_than_allowance(spark, tmp_path):
 
 
 def test_upsert_replay_and_late_rows(spark, tmp_path):
-    from rentlens.streaming.upsert import merge_batch
-
     schema = "id bigint, price string, scraped_at timestamp"
     t = dt.datetime(2026, 5, 1)
     target = str(tmp_path / "current")
