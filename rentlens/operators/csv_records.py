@@ -30,8 +30,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Matches one quoted field, doubled quotes included.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Matches one quoted field, doubled quotes included. Written as an unrolled loop with
+# possessive quantifiers: the engine then loops over long fields (descriptions of many
+# kilobytes) instead of recursing once per character.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def quote_count(line: Column) -> Column:

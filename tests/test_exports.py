@@ -45,7 +45,7 @@ def _brute_force(tables_dir):
     return records, malformed
 
 
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("folder", ["sf01", "odd", "sf1"])
 def test_records_match_csv_module(spark, request, folder):
     tables = request.getfixturevalue(folder)
     expected, malformed = _brute_force(tables)
@@ -125,3 +125,13 @@ def test_nan_text_counts_as_missing(spark):
     df = spark.createDataFrame([tuple(row[c] for c in cols), tuple({**row, "baths": "2.5"}[c] for c in cols)], EXPORT_SCHEMA)
     out = clean_export_records(df).collect()
     assert len(out) == 1 and out[0]["baths"] == 2
+
+
+def test_long_quoted_field_is_counted(spark):
+    # A made-up record whose quoted description is about 60,000 characters with doubled quotes.
+    long_text = 'word, ""quoted"" ' * 3500
+    lines = [("f", 1, "a,b,c"), ("f", 2, f'1,"{long_text}",x'), ("f", 3, "2,y")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    records = assemble_records(df)
+    counts = sorted((r["first_line_no"], r["n"]) for r in records.select("first_line_no", field_count(F.col("record")).alias("n")).collect())
+    assert counts == [(1, 3), (2, 3), (3, 2)]
