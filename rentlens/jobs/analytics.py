@@ -202,6 +202,10 @@ FROM listings GROUP BY state, region_first""",
     "bedroom_distribution_by_state": "SELECT state, beds, count(*) AS n_listings FROM listings GROUP BY state, beds",
     "cheapest_regions_each_state": _ranked_each_state_sql("price", "ASC"),
     "largest_homes_by_region_each_state": _ranked_each_state_sql("sqfeet", "DESC"),
+    "rent_per_sqfoot_by_region": """SELECT state, region_first, count(*) AS n_listings,
+  avg(CAST(price AS DOUBLE) / sqfeet) AS avg_rent_per_sqfoot,
+  CAST(sum(price) AS DOUBLE) / sum(sqfeet) AS total_rent_per_sqfoot
+FROM listings WHERE price > 0 AND sqfeet BETWEEN 100 AND 20000 GROUP BY state, region_first""",
     "approx_heavy_regions": """SELECT state, region_first, count(*) AS approx_count FROM listings
 GROUP BY state, region_first HAVING count(*) >= 0.01 * (SELECT count(*) FROM listings)""",
 }
@@ -218,3 +222,8 @@ def rent_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rent_outliers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned listings with rents far outside their region's interquartile range."""
     return a.rent_outliers_by_region(cleaned_listings(spark, tables_dir))
+
+
+def rent_per_sqfoot_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent per square foot for every (state, region)."""
+    return a.rent_per_sqfoot_by_region(cleaned_listings(spark, tables_dir))

@@ -205,3 +205,19 @@ def rent_outliers_by_region(listings: DataFrame, factor: float = 3.0) -> DataFra
         .where(low | high)
         .select("id", "scraped_at", "state", REGION_KEY, "price", "q1_price", "q3_price")
     )
+
+
+# Floor areas treated as plausible for rent per square foot, in square feet.
+PLAUSIBLE_SQFEET = (100, 20000)
+
+
+def rent_per_sqfoot_by_region(listings: DataFrame) -> DataFrame:
+    """Per (state, region_first): listings with a positive rent and a plausible floor area,
+    their mean rent per square foot, and total rent over total floor area."""
+    lo, hi = PLAUSIBLE_SQFEET
+    usable = listings.where((F.col("price") > 0) & F.col("sqfeet").between(lo, hi))
+    return usable.groupBy("state", REGION_KEY).agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.avg(F.col("price") / F.col("sqfeet")).alias("avg_rent_per_sqfoot"),
+        mean_from(F.sum(F.col("price").cast("bigint")), F.sum(F.col("sqfeet").cast("bigint"))).alias("total_rent_per_sqfoot"),
+    )
