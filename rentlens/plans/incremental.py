@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.functions.columns import REGION_KEY
-from rentlens.operators.aggregates import SUMMARY_COLUMNS, summary_aggregates
+from rentlens.operators.aggregates import SUMMARY_COLUMNS, empty_summary, summary_aggregates
 from rentlens.operators.cleaning import clean_listings
 from rentlens.plans.reports import all_reports_from_summary
 from rentlens.sources.sinks import write_reports
@@ -132,13 +132,17 @@ def committed_summary(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def publish_committed(spark: SparkSession, state_dir: str, out_dir: str) -> dict[str, str]:
-    """Republish the twelve reports from the committed partial summaries."""
+    """Republish the twelve reports from the committed partial summaries.
+
+    Before any day is committed the reports are published empty, with their columns.
+    """
     try:
-        summary = committed_summary(spark, state_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = committed_summary(spark, state_dir)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        summary = empty_summary(spark)
+    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary.count()  # fill the cache once before the report writes run side by side
         return write_reports(all_reports_from_summary(summary), out_dir)

@@ -30,9 +30,9 @@ SQFEET_RANGE = (100, 20000)
 
 @dataclass(frozen=True)
 class RentModel:
-    """A fitted rent model and the held-out error it reached."""
+    """A fitted rent model and the held-out error it reached; no pipeline without training rows."""
 
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
     test_rmse: float | None = None
     baseline_rmse: float | None = None
 
@@ -90,6 +90,8 @@ def _rmse(scored: DataFrame, prediction: Column) -> float:
 def fit_rent_model(listings: DataFrame, evaluate: bool = True) -> RentModel:
     """Fit on plausible rows; with `evaluate`, report held-out RMSE and a mean-rent baseline."""
     rows = _features(listings.where(trainable(listings)))
+    if rows.isEmpty():
+        return RentModel(None)
     if not evaluate:
         return RentModel(rent_pipeline().fit(rows))
     train, test = split_by_listing(rows)
@@ -104,6 +106,9 @@ def fit_rent_model(listings: DataFrame, evaluate: bool = True) -> RentModel:
 
 
 def score_listings(model: RentModel, listings: DataFrame) -> DataFrame:
-    """Every listing with its rent estimate."""
-    scored = model.pipeline.transform(_features(listings))
+    """Every listing with its rent estimate (NULL when there was nothing to learn from)."""
+    if model.pipeline is None:
+        scored = listings.withColumn("predicted_price", F.lit(None).cast("double"))
+    else:
+        scored = model.pipeline.transform(_features(listings))
     return scored.select("id", "scraped_at", "state", REGION_KEY, "type", "price", "predicted_price")

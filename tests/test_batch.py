@@ -105,3 +105,13 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf01):
         if spec.state:
             assert f"PushedFilters: [IsNotNull(state), EqualTo(state,{spec.state})]" in plan
     assert "description" not in _plan(listings.select("price"))
+
+
+def test_incremental_on_empty_input_publishes_empty_reports(spark, sf001, scratch_dir):
+    raw = read_table(spark, sf001, "rental_posts").limit(0)
+    state, out = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "out")
+    assert refresh_reports(raw, state, out) == []
+    published = read_published_reports(spark, out)
+    assert published.count() == 0
+    for spec in REPORTS:
+        assert tuple(spark.read.parquet(os.path.join(out, spec.name)).columns) == spec.columns

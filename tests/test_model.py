@@ -13,3 +13,11 @@ def test_rent_model_beats_baseline(spark, sf01):
     scored = score_listings(model, listings)
     assert scored.count() == listings.count()
     assert scored.where("predicted_price IS NULL OR isnan(predicted_price)").count() == 0
+
+
+def test_rent_model_without_training_rows(spark, sf001):
+    listings = cleaned_listings(spark, sf001).limit(0)
+    model = fit_rent_model(listings)
+    assert model.pipeline is None
+    scored = score_listings(model, listings)
+    assert scored.count() == 0 and "predicted_price" in scored.columns
