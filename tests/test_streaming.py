@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from rentlens.operators.cleaning import clean_listings
 from rentlens.operators.sightings import latest_sightings
 from rentlens.plans.analytics import state_summary
 from rentlens.plans.batch import compute_reports, read_published_reports, reports_long
-from rentlens.sources.tables import read_table
+from rentlens.sources.tables import read_listing_export, read_table
 from rentlens.streaming.clean_append import start_clean_append
+from rentlens.streaming.export_files import start_export_ingest
 from rentlens.streaming.reports import listing_row_stream, start_report_stream
 from rentlens.streaming.upsert import merge_batch, read_current, start_latest_upsert
 from rentlens.streaming.windowed import start_daily_posts
@@ -116,3 +118,17 @@ def test_upsert_replay_and_late_rows(spark, tmp_path):
     merge_batch(late, 1, target, n_buckets=4)  # a replayed batch gives the same table
     got = sorted(tuple(r) for r in read_current(spark, target, first.schema).collect())
     assert got == [(1, "950", t + dt.timedelta(days=1)), (2, "1400", t + dt.timedelta(days=2))]
+
+
+def test_export_files_read_once_across_restarts(spark, sf01, tmp_path):
+    lines = pq.read_table(f"{sf01}/export_lines.parquet").to_pylist()
+    files = {}
+    for r in lines:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    watch, out, cp = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "cp")
+    watch.mkdir()
+    for name, numbered in sorted(files.items()):
+        (watch / name).write_text("\n".join(line for _, line in sorted(numbered)), encoding="utf-8")
+        start_export_ingest(spark, str(watch), out, cp).awaitTermination()
+        start_export_ingest(spark, str(watch), out, cp).awaitTermination()
+    assert _counter(spark.read.parquet(out)) == _counter(read_listing_export(spark, str(watch)))
