@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m rentlens <job> <tables_dir> [--output PATH] [--show N]
+    spark-submit --py-files rentlens.zip rentlens/__main__.py <job> <tables_dir> --output PATH
 
 <job> is the name of a function in rentlens.jobs (for example cheapest_states or
 listing_reports_batch). The result is written as Parquet to --output, or shown.
@@ -11,8 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from rentlens.jobs import analytics, exports, quality, reports
-from rentlens.session import local_session
 
 JOB_MODULES = (reports, analytics, quality, exports)
 
@@ -37,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result as Parquet here (replaced if present)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when there is no --output")
     args = parser.parse_args(argv)
-    spark = local_session()
+    # Under spark-submit this is the cluster's session; from plain Python, a local one.
+    spark = SparkSession.builder.appName(f"rentlens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
