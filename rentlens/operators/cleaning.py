@@ -87,12 +87,6 @@ def clean_listings(df: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_projection(df: DataFrame) -> DataFrame:
-    """Raw rows after the column drop and with region_first, before the completeness rule."""
-    require_columns(df)
-    return df.transform(drop_columns).transform(add_region_first)
-
-
 def first_missing_column(df: DataFrame, columns: Iterable[str]) -> Column:
     """Name of the first of `columns` that is NULL or NaN in the row, else NULL."""
     branches: Column | None = None

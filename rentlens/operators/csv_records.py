@@ -123,16 +123,3 @@ def parse_records(records: DataFrame, schema: T.StructType, keep: Sequence[str]
     return records.where(~F.col("is_header")).select(*keep, parsed).select(
         *keep, *[F.col(f"_p.{f.name}").alias(f.name) for f in schema.fields]
     )
-
-
-def malformed_records(records: DataFrame, expected_fields: int) -> DataFrame:
-    """Data records whose field count differs from `expected_fields`.
-
-    Returns (file_name, first_line_no, n_fields, record).
-    """
-    return (
-        records.where(~F.col("is_header"))
-        .withColumn("n_fields", field_count(F.col("record")))
-        .where(F.col("n_fields") != expected_fields)
-        .select("file_name", "first_line_no", "n_fields", "record")
-    )
