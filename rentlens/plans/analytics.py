@@ -118,6 +118,7 @@ def most_listed_regions(listings: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k (state, region_first) pairs with the most listings, ranked 1..k."""
     counted = listings.groupBy("state", REGION_KEY).agg(F.count(F.lit(1)).alias("n_listings"))
     best = top_k(counted, "n_listings", ["state", REGION_KEY], k)
+    # Numbering the at most k kept rows; they already sit in one partition after top_k.
     order = Window.orderBy(F.desc("n_listings"), F.asc("state"), F.asc(REGION_KEY))
     return best.select(F.row_number().over(order).alias("rank"), "state", REGION_KEY, "n_listings")
 
