@@ -202,6 +202,8 @@ FROM listings GROUP BY state, region_first""",
     "bedroom_distribution_by_state": "SELECT state, beds, count(*) AS n_listings FROM listings GROUP BY state, beds",
     "cheapest_regions_each_state": _ranked_each_state_sql("price", "ASC"),
     "largest_homes_by_region_each_state": _ranked_each_state_sql("sqfeet", "DESC"),
+    "mean_price_by_state_beds": f"""SELECT state, beds, count(*) AS n_listings, {_MEAN_PRICE} AS avg_price
+FROM listings GROUP BY state, beds""",
     "rent_per_sqfoot_by_region": """SELECT state, region_first, count(*) AS n_listings,
   avg(CAST(price AS DOUBLE) / sqfeet) AS avg_rent_per_sqfoot,
   CAST(sum(price) AS DOUBLE) / sum(sqfeet) AS total_rent_per_sqfoot
@@ -227,3 +229,8 @@ def rent_outliers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rent_per_sqfoot_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rent per square foot for every (state, region)."""
     return a.rent_per_sqfoot_by_region(cleaned_listings(spark, tables_dir))
+
+
+def mean_price_by_state_beds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rent per state and bedroom count."""
+    return a.mean_price_by_state_beds(cleaned_listings(spark, tables_dir))

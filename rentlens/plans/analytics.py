@@ -222,3 +222,10 @@ def rent_per_sqfoot_by_region(listings: DataFrame) -> DataFrame:
         F.avg(F.col("price") / F.col("sqfeet")).alias("avg_rent_per_sqfoot"),
         mean_from(F.sum(F.col("price").cast("bigint")), F.sum(F.col("sqfeet").cast("bigint"))).alias("total_rent_per_sqfoot"),
     )
+
+
+def mean_price_by_state_beds(listings: DataFrame) -> DataFrame:
+    """Listings and mean rent per (state, beds), for every bedroom count that occurs."""
+    return listings.groupBy("state", "beds").agg(
+        F.count(F.lit(1)).alias("n_listings"), mean_of("price").alias("avg_price")
+    )
