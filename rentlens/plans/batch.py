@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.operators.aggregates import listing_summary
 from rentlens.operators.cleaning import clean_listings
 from rentlens.operators.shaping import stack_reports
-from rentlens.plans.reports import REPORTS, REPORTS_BY_NAME, TOP_K, all_reports_from_summary
+from rentlens.plans.reports import REPORTS, REPORTS_BY_NAME, TOP_K, all_reports_from_summary, build_report
 from rentlens.sources.sinks import read_reports, write_reports
 
 
@@ -27,6 +27,15 @@ def compute_reports(listings: DataFrame, k: int = TOP_K) -> tuple[dict[str, Data
     return all_reports_from_summary(summary, k), summary
 
 
+def all_reports(listings: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
+    """The twelve reports over cleaned `listings`, each its own plan with no shared cache.
+
+    Each report then scans the listings itself; use compute_reports to build all twelve
+    from one scan when they are computed together.
+    """
+    return {spec.name: build_report(listings, spec, k) for spec in REPORTS}
+
+
 def reports_long(reports: dict[str, DataFrame]) -> DataFrame:
     """Stack reports in long form (report, category, series, value)."""
     return stack_reports({name: (df, REPORTS_BY_NAME[name].key) for name, df in reports.items()})

@@ -25,7 +25,7 @@ from rentlens.operators.cleaning import (
 )
 from rentlens.operators.ranking import bottom_k, top_k, top_k_within
 from rentlens.operators.shaping import project_columns, report_series
-from rentlens.plans.batch import compute_reports
+from rentlens.plans.batch import all_reports, compute_reports
 from rentlens.plans.reports import REPORTS, build_report
 from rentlens.sources.tables import read_listings
 
@@ -83,9 +83,10 @@ def test_edge_reports(spark, edge, ansi, spec):
 def test_reports_from_summary_equal_direct(spark, edge):
     listings = clean_listings(edge)
     reports, summary = compute_reports(listings)
+    direct_reports = all_reports(listings)
     try:
         for spec in REPORTS:
-            direct = [tuple(r) for r in build_report(listings, spec).collect()]
+            direct = [tuple(r) for r in direct_reports[spec.name].collect()]
             rolled = [tuple(r) for r in reports[spec.name].collect()]
             assert sorted(direct, key=str) == sorted(rolled, key=str), spec.name
     finally:
