@@ -72,11 +72,12 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str, key: str = "id", o
     columns = batch.columns
     incoming = latest_sightings(batch, key, order).withColumn("bucket", bucket_of(key, n_buckets)).cache()
     try:
-        touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+        touched = {r["bucket"] for r in incoming.select("bucket").distinct().collect()}
         if not touched:
             return
         _, manifest = latest_manifest(spark, target, before=batch_id)
-        prior = [r for r in manifest.collect() if r["bucket"] in set(touched)]
+        entries = manifest.collect()  # one row per bucket
+        prior = [r for r in entries if r["bucket"] in touched]
         schema = T.StructType([batch.schema[c] for c in columns])
         merged_input = incoming
         if prior:
@@ -85,8 +86,8 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str, key: str = "id", o
             merged_input = current.unionByName(incoming)
         merged = latest_sightings(merged_input.drop("bucket"), key, order).withColumn("bucket", bucket_of(key, n_buckets))
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(_data_dir(target, batch_id))
-        kept = [(r["bucket"], r["batch"]) for r in manifest.collect() if r["bucket"] not in set(touched)]
-        rows = kept + [(b, batch_id) for b in touched]
+        kept = [(r["bucket"], r["batch"]) for r in entries if r["bucket"] not in touched]
+        rows = kept + [(b, batch_id) for b in sorted(touched)]
         spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{_manifest_dir(target)}/v={batch_id}"
         )
