@@ -31,7 +31,6 @@ from rentlens.operators.aggregates import (
     count_predicates,
     mean_from,
     mean_of,
-    rollup_summary,
 )
 from rentlens.operators.cleaning import filter_state
 from rentlens.operators.ranking import bottom_k, top_k
@@ -108,20 +107,22 @@ def build_report(listings: DataFrame, spec: ReportSpec, k: int = TOP_K) -> DataF
     else:
         preds = count_predicates()
         aggs = [F.count_if(preds[c]).alias(c) for c in spec.counts]
-    grouped = df.groupBy(spec.key).agg(*aggs)
-    return _rank(spec, grouped, k).select(*spec.columns)
+    return _rank(spec, df.groupBy(spec.key).agg(*aggs), k)
 
 
 def report_from_summary(summary: DataFrame, spec: ReportSpec, k: int = TOP_K) -> DataFrame:
-    """Roll one report up from the additive (state, region_first) summary."""
+    """Roll one report up from the additive (state, region_first) summary.
+
+    Only the sums the report needs are added up, and a mean is divided inside the same
+    aggregate, so the plan is one filter, one aggregate and, for rankings, one top-k.
+    """
     df = filter_state(summary, spec.state) if spec.state else summary
-    rolled = rollup_summary(df, spec.key)
     if spec.measure:
-        rolled = rolled.withColumn(
-            f"avg_{spec.measure}",
-            mean_from(F.col(f"{spec.measure}_sum"), F.col(f"{spec.measure}_count")),
-        )
-    return _rank(spec, rolled, k).select(*spec.columns)
+        m = spec.measure
+        aggs = [mean_from(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(f"avg_{m}")]
+    else:
+        aggs = [F.sum(c).alias(c) for c in spec.counts]
+    return _rank(spec, df.groupBy(spec.key).agg(*aggs), k)
 
 
 def all_reports_from_summary(summary: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
