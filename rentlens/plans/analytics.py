@@ -135,10 +135,7 @@ def bedroom_distribution_by_state(listings: DataFrame) -> DataFrame:
 
 def ranked_regions_each_state(listings: DataFrame, measure: str, descending: bool, k: int = TOP_K) -> DataFrame:
     """Per state, its k regions ranked by mean `measure`, with their rank."""
-    summary = listings.groupBy("state", REGION_KEY).agg(
-        F.sum(measure).alias("_sum"), F.count(measure).alias("_count")
-    )
-    means = summary.select("state", REGION_KEY, mean_from(F.col("_sum"), F.col("_count")).alias(f"avg_{measure}"))
+    means = listings.groupBy("state", REGION_KEY).agg(mean_of(measure).alias(f"avg_{measure}"))
     ranked = top_k_within(means, "state", f"avg_{measure}", REGION_KEY, k, descending)
     return ranked.select("state", "rank", REGION_KEY, f"avg_{measure}")
 
