@@ -115,3 +115,15 @@ def test_incremental_on_empty_input_publishes_empty_reports(spark, sf001, scratc
     assert published.count() == 0
     for spec in REPORTS:
         assert tuple(spark.read.parquet(os.path.join(out, spec.name)).columns) == spec.columns
+
+
+def test_batch_reports_read_the_cached_summary_not_the_files(spark, sf01):
+    reports, summary = compute_reports(jobs.cleaned_listings(spark, sf01))
+    try:
+        summary.count()
+        for name, df in reports.items():
+            plan = _plan(df)
+            assert "InMemoryTableScan" in plan, name
+            assert "FileScan" not in plan, name
+    finally:
+        summary.unpersist()
