@@ -122,8 +122,11 @@ def test_batch_reports_read_the_cached_summary_not_the_files(spark, sf01):
     try:
         summary.count()
         for name, df in reports.items():
-            plan = _plan(df)
-            assert "InMemoryTableScan" in plan, name
-            assert "FileScan" not in plan, name
+            plan = df._jdf.queryExecution().executedPlan()
+            if plan.nodeName() == "AdaptiveSparkPlan":
+                plan = plan.inputPlan()
+            leaves = plan.collectLeaves()
+            names = {leaves.apply(i).nodeName() for i in range(leaves.size())}
+            assert names == {"InMemoryTableScan"}, (name, names)
     finally:
         summary.unpersist()
