@@ -134,9 +134,7 @@ def test_batch_reports_read_the_cached_summary_not_the_files(spark, sf01):
 
 def test_single_report_is_one_scan_and_one_shuffle(spark, sf01):
     for spec in REPORTS:
-        plan = jobs.__dict__[spec.name](spark, sf01)._jdf.queryExecution().executedPlan()
-        if plan.nodeName() == "AdaptiveSparkPlan":
-            plan = plan.inputPlan()
-        text = plan.treeString()
+        # The adaptive plan before it runs prints the initial physical plan, exchanges included.
+        text = jobs.__dict__[spec.name](spark, sf01)._jdf.queryExecution().executedPlan().toString()
         assert text.count("Exchange hashpartitioning") == 1, spec.name
         assert text.count("FileScan parquet") == 1, spec.name
