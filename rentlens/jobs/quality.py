@@ -184,3 +184,18 @@ SELECT state, region_first, count(*) AS n_listings,
        CAST(sum(last_rent - first_rent) FILTER (WHERE n_price_texts >= 2) AS DOUBLE)
          / nullif(count(last_rent - first_rent) FILTER (WHERE n_price_texts >= 2), 0) AS avg_rent_change
 FROM history GROUP BY state, region_first"""
+
+
+def site_crawl_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, listings and days since the last sighting per regional site."""
+    return crawl_history.site_crawl_freshness(raw_listings(spark, tables_dir), read_table(spark, tables_dir, "region_sites"))
+
+
+# DuckDB statement of site_crawl_freshness over the raw rental_posts and region_sites views.
+SITE_CRAWL_FRESHNESS_SQL = """WITH per_site AS (
+  SELECT region_url, count(*) AS n_posts, count(DISTINCT id) AS n_listings, max(scraped_at) AS last_scraped_at
+  FROM rental_posts WHERE region_url IS NOT NULL GROUP BY region_url)
+SELECT s.region_url, s.region, s.state, coalesce(p.n_posts, 0) AS n_posts, coalesce(p.n_listings, 0) AS n_listings,
+       p.last_scraped_at,
+       (epoch_us((SELECT max(last_scraped_at) FROM per_site)) - epoch_us(p.last_scraped_at)) / 86400e6 AS days_behind
+FROM region_sites s LEFT JOIN per_site p ON p.region_url = s.region_url"""

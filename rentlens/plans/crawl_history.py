@@ -74,3 +74,32 @@ def listing_lifetime_by_state(raw: DataFrame) -> DataFrame:
             F.col("_q")[1].alias("p90_lifetime_days"),
         )
     )
+
+
+def site_crawl_freshness(raw: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per regional site: raw posts, distinct listings, the last sighting and how many days
+    it trails the latest sighting of the whole crawl (NULL for sites with no posts).
+
+    Posts are reduced to one row per (site, listing) and then per site before the join
+    with the site list; the crawl's latest sighting is a scalar subquery over the same
+    per-site rows.
+    """
+    per_listing = (
+        raw.where(F.col("region_url").isNotNull())
+        .groupBy("region_url", "id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("scraped_at").alias("last"))
+    )
+    per_site = per_listing.groupBy("region_url").agg(
+        F.sum("n").alias("n_posts"), F.count(F.lit(1)).alias("n_listings"), F.max("last").alias("last_scraped_at")
+    )
+    crawl_last = per_site.select(F.max("last_scraped_at")).scalar()
+    behind = (F.unix_micros(crawl_last) - F.unix_micros("last_scraped_at")) / F.lit(SECONDS_PER_DAY * 1e6)
+    return sites.select("region_url", "region", "state").join(per_site, "region_url", "left").select(
+        "region_url",
+        "region",
+        "state",
+        F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),
+        F.coalesce("n_listings", F.lit(0)).cast("bigint").alias("n_listings"),
+        "last_scraped_at",
+        behind.alias("days_behind"),
+    )

@@ -72,3 +72,10 @@ def test_rent_outliers_against_exact_quartiles(spark, odd):
                 expected.append(tuple(m) + (q1, q3))
     got = analytics.rent_outliers_by_region(spark, odd).collect()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_site_crawl_freshness_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = quality.site_crawl_freshness(spark, tables)
+    assert_same_rows(got.collect(), duck_rows(tables, quality.SITE_CRAWL_FRESHNESS_SQL))
