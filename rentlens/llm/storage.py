@@ -1,0 +1,18 @@
+"""Cutting a plan's lineage by storing an intermediate table in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rentlens.session import shared_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` below the session's shared folder and read it back.
+
+    Later jobs read the stored rows instead of computing them again, also after an
+    executor is lost.
+    """
+    path = shared_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
