@@ -1,16 +1,57 @@
 """Jobs that apply the corpus operators to whole tables.
 
-Each is a function of (spark, tables_dir) that reads Parquet tables from `tables_dir`.
+Each is a function of (spark, tables_dir) that reads Parquet tables from `tables_dir`. Those that
+need a tokenizer take its file from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentlens.llm.byte_pairs import decode_texts, encode_texts
 from rentlens.llm.near_duplicates import near_duplicate_groups
+from rentlens.llm.token_counts import count_tokens
+from rentlens.llm.token_files import read_token_files, write_token_files
+from rentlens.session import shared_dir
 from rentlens.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, for a similarity of 0.85 or more."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), min_percent=85)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and SentencePiece tokens of every document, and whether they exceed 4,096."""
+    return count_tokens(read_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's byte-level BPE ids and the text decoded from them, as digests."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    decoded = decode_texts(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the token ids of all documents in packed blocks, and describe what the files hold."""
+    path = shared_dir(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), path)
+    return read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def _tokenizer(file_name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
