@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from rentlens.llm.pretokens import pieces
 
 #: Pieces that a Python worker remembers before it starts afresh.
-MAX_PIECES = 500_000
+MAX_PIECES = 400_000
+#: Texts that a worker holds in encoded form at once.
+TEXTS_AT_ONCE = 1000
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,7 +40,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [encoder.encode(text.as_py()) for text in batch.column("text")]
             ends = [encoder.ends(x).tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["doc_id", "ids", "ends"])
@@ -52,7 +54,7 @@ def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             texts = [encoder.decode(i.as_py(), e.as_py()) for i, e in zip(batch.column("ids"), batch.column("ends"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
@@ -61,8 +63,14 @@ def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(decoded, f"doc_id {id_type}, ids binary, ends binary, decoded binary")
 
 
-class BytePairEncoder:
-    """One vocabulary, with the pieces merged so far."""
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(first, TEXTS_AT_ONCE)
+
+
+class BytePairEncoder(dict):
+    """One vocabulary: piece of text -> its ids in binary form, merged when first needed."""
 
     def __init__(self, ranks: bytes):
         lines = (line.split() for line in ranks.splitlines() if line)
@@ -73,17 +81,16 @@ class BytePairEncoder:
         self.lengths = np.array([len(t) for t in tokens], np.uint32)
         self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of `text` as little-endian unsigned 32-bit integers."""
-        known = self.known
-        if len(known) > MAX_PIECES:
-            known.clear()
-        parts = pieces(text)
-        for piece in set(parts).difference(known):
-            known[piece] = np.array(self.merged(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        if len(self) > MAX_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, pieces(text)))
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = np.array(self.merged(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
+        return ids
 
     def ends(self, ids: bytes) -> np.ndarray:
         """Where each token ends in the encoded text's bytes."""

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.byte_pairs import decode_texts, encode_texts
+from rentlens.llm.length_buckets import pack_by_length
 from rentlens.llm.near_duplicates import near_duplicate_groups
 from rentlens.llm.token_counts import count_tokens
 from rentlens.llm.token_files import read_token_files, write_token_files
+from rentlens.llm.top_scores import top_scores
 from rentlens.session import shared_dir
 from rentlens.sources.tables import read_table
 
@@ -53,5 +55,15 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's batch, in buckets of similar length."""
+    return pack_by_length(read_table(spark, tables_dir, "documents"))
+
+
+def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-scoring vectors for every fiftieth id."""
+    return top_scores(read_table(spark, tables_dir, "embeddings"), is_query="vec_id % 50 = 0")
+
+
 def _tokenizer(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)

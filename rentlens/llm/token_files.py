@@ -7,7 +7,8 @@ as patched frame-of-reference blocks (`packed_integers.py`) and `block_starts` w
 
 from __future__ import annotations
 
-import os
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -25,7 +26,7 @@ END_ID = 0
 #: A run of documents is closed once it has this many ids.
 RUN_IDS = 1 << 18
 #: Pieces that a Python worker remembers before it starts afresh.
-MAX_PIECES = 500_000
+MAX_PIECES = 1_000_000
 _RUN = "part int, run int, n_ids long, doc_ids array<long>, counts array<long>, block_starts array<long>, data binary"
 
 
@@ -44,10 +45,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
         encode, part = _encoder(tokenizer).encode, TaskContext.get().partitionId()
         run, size, doc_ids, ids = 0, 0, [], []
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), encode(texts)):
-                doc_ids.append(doc_id)
-                ids.append(encoded + END_ID.to_bytes(4, "little"))
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                doc_ids.append(doc_id.as_py())
+                ids.append(encode(text.as_py()) + END_ID.to_bytes(4, "little"))
                 size += len(ids[-1]) // 4
                 if size >= RUN_IDS:
                     yield _row(part, run, doc_ids, ids)
@@ -89,36 +89,47 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["start"]), parts], ["doc_id", "start", "ids"])
 
 
-class PieceEncoder:
-    """The tokenizers library, asked once for each distinct piece of text.
+class PieceEncoder(dict):
+    """Piece of text -> its ids in binary form, asked of the tokenizers library when first needed.
 
     A byte-level BPE model encodes each piece by itself, so a text's ids are those of its
     pieces in a row. Only a text that holds the string of an added token is encoded whole.
     """
 
     def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            if any(token in text for token in self.added):
-                yield from self._encoded([text])
-                continue
-            if len(self.known) > MAX_PIECES:
-                self.known.clear()
-            parts = pieces(text)
-            new = list(set(parts).difference(self.known))
-            self.known.update(zip(new, self._encoded(new)))
-            yield b"".join(map(self.known.__getitem__, parts))
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, text: str) -> bytes:
+        """The ids of `text` as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self.added):
+            return _binary(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self) > MAX_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, pieces(text)))
+
+    def __missing__(self, piece: str) -> bytes:
+        written = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(_BYTE_CHARACTERS)
+        ids = self[piece] = _binary([token.id for token in self.model.tokenize(written)])
+        return ids
+
+
+def _binary(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
+
+
+def _byte_characters() -> dict[int, int]:
+    """How byte-level models write a byte as a character: as itself if that is visible, else
+    as the next character from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: 256 + i for i, byte in enumerate(hidden)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
 
 
 @lru_cache(maxsize=1)
