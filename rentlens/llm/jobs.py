@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from rentlens.llm.byte_pairs import decode_texts, encode_texts
 from rentlens.llm.length_buckets import pack_by_length
 from rentlens.llm.near_duplicates import near_duplicate_groups
+from rentlens.llm.repeated_lines import remove_repeated_lines
 from rentlens.llm.token_counts import count_tokens
 from rentlens.llm.token_files import read_token_files, write_token_files
 from rentlens.llm.top_scores import top_scores
+from rentlens.llm.toxicity import score_toxicity
 from rentlens.session import shared_dir
 from rentlens.sources.tables import read_table
 
@@ -55,6 +57,19 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without the passages that earlier ones already have."""
+    return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the ids is held out from fitting, to measure it by."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scores = score_toxicity(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's batch, in buckets of similar length."""
     return pack_by_length(read_table(spark, tables_dir, "documents"))
