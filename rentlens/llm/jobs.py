@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.byte_pairs import decode_texts, encode_texts
 from rentlens.llm.length_buckets import pack_by_length
 from rentlens.llm.near_duplicates import near_duplicate_groups
+from rentlens.llm.personal_data import FORMATS, find_personal_data
 from rentlens.llm.repeated_lines import remove_repeated_lines
 from rentlens.llm.token_counts import count_tokens
 from rentlens.llm.token_files import read_token_files, write_token_files
@@ -62,6 +63,20 @@ def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts by kind and all spans as kind:start:end."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+
+    def written(spans) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    formats = F.filter("spans", lambda s: s["kind"].isin(*FORMATS))
+    return found.select("doc_id", *map(counted, FORMATS), F.sha2(written(formats), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity. A quarter of the ids is held out from fitting, to measure it by."""
     documents = read_table(spark, tables_dir, "documents")
