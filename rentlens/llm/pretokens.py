@@ -18,7 +18,9 @@ from functools import lru_cache
 
 import numpy as np
 
-END, LETTER, NUMBER, OTHER, APOSTROPHE, BLANK, SPACE = range(7)
+#: Classes of code points. Two that differ only in the last bit form runs with each other.
+END, LETTER, NUMBER, OTHER, APOSTROPHE, BLANK, SPACE = 0, 2, 4, 6, 7, 8, 9
+_RUN = np.uint8(0xFE)
 #: What may follow an apostrophe as one piece, and its length.
 SUFFIXES = {"s": 1, "t": 1, "m": 1, "d": 1, "re": 2, "ve": 2, "ll": 2}
 
@@ -37,33 +39,35 @@ def _classes() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _starts() -> np.ndarray:
-    """Whether a piece starts at a code point, by the classes before, at and after it."""
-    starts = np.zeros((7, 7, 7), bool)
-    runs = {LETTER: 1, NUMBER: 2, OTHER: 3, APOSTROPHE: 3, BLANK: 4, SPACE: 4, END: 0}
-    for before in range(7):
-        for at in range(7):
-            for after in range(7):
-                if runs[at] == 4:  # a run of white space leaves its last one to what follows
-                    starts[before, at, after] = runs[before] != 4 or runs[after] in (1, 2, 3)
-                else:  # a single space belongs to the piece after it
-                    starts[before, at, after] = runs[before] != runs[at] and before != SPACE
-    return starts.ravel()
+def _one_byte_classes() -> bytes:
+    return _classes()[:256].tobytes()
+
+
+def classify(text: str) -> np.ndarray:
+    """The class of each code point of `text`, between two `END`s."""
+    try:
+        kinds = text.encode("latin-1").translate(_one_byte_classes())
+    except UnicodeEncodeError:
+        kinds = _classes()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].tobytes()
+    return np.frombuffer(b"\0" + kinds + b"\0", np.uint8)
 
 
 def pieces(text: str) -> list[str]:
     """The pieces of `text`, in order; together they are the text."""
     if not text:
         return []
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    kinds = np.zeros(len(points) + 2, np.uint8)
-    np.take(_classes(), points, out=kinds[1:-1])
-    code = kinds[:-2] * np.uint16(49) + kinds[1:-1] * np.uint16(7) + kinds[2:]
-    starts = _starts()[code]
-    for at in np.flatnonzero((kinds[1:-1] == APOSTROPHE) & starts & (kinds[2:] == LETTER)).tolist():
-        length = SUFFIXES.get(text[at + 1]) or SUFFIXES.get(text[at + 1 : at + 3])
+    kinds = classify(text)
+    before, at = kinds[:-2], kinds[1:-1]
+    runs = kinds & _RUN
+    changes = runs[1:] != runs[:-1]
+    blank = runs[1:-1] == BLANK
+    # A single space belongs to the piece after it; a run of white space leaves its last one.
+    starts = changes[:-1] & (blank | (before != SPACE))
+    starts |= blank & changes[1:] & (runs[2:] != END)
+    for i in np.flatnonzero((at == APOSTROPHE) & starts & (kinds[2:] == LETTER)).tolist():
+        length = SUFFIXES.get(text[i + 1]) or SUFFIXES.get(text[i + 1 : i + 3])
         if length:
-            starts[at + 1] = False
-            starts[at + 1 + length : at + 2 + length] = True
+            starts[i + 1] = False
+            starts[i + 1 + length : i + 2 + length] = True
     cuts = np.flatnonzero(starts).tolist()
-    return list(map(text.__getitem__, map(slice, cuts, [*cuts[1:], len(text)])))
+    return [text[start:end] for start, end in zip(cuts, [*cuts[1:], len(text)])]

@@ -26,7 +26,7 @@ END_ID = 0
 #: A run of documents is closed once it has this many ids.
 RUN_IDS = 1 << 18
 #: Pieces that a Python worker remembers before it starts afresh.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 1_500_000
 _RUN = "part int, run int, n_ids long, doc_ids array<long>, counts array<long>, block_starts array<long>, data binary"
 
 
