@@ -125,7 +125,7 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, min_disclosure: float,
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("together"))
     pairs = pairs.where(F.col("contexts") >= min_contexts)
     all_words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{MIN_LETTERS},}}"), 0))).alias("term")
-    uses = texts.select(all_words).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("term").alias("uses"))
+    uses = texts.select(all_words).groupBy("term").agg(F.count("term").alias("uses"))
     entities = near.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_uses"))
     n = float(max(texts.count(), 2))
     information = F.log(F.lit(n) / F.col("entity_uses"))
