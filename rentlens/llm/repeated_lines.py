@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
     facing = F.slice("hashes", begin + 1, F.col("n") + F.least("shift", F.lit(0)))
     sources = lines.select(F.col("doc_id").alias("source"), "hashes")
     matches = later.join(sources, "source").select("doc_id", F.struct((begin - F.col("shift")).alias("at"), facing.alias("hashes")).alias("match"))
-    matches = matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches")).toDF("_repeating_id", "_matches")
+    matches = matches.groupBy("doc_id").agg(F.collect_list("match")).toDF("_repeating_id", "_matches")
 
     @F.arrow_udf("string")
     def without_repeats(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        pairs = zip(texts, matches)
-        return pa.array([t.as_py() if not m.is_valid else cut(t.as_py(), m.as_py(), min_words) for t, m in pairs], pa.string())
+        repeating = pc.is_valid(matches)
+        pairs = zip(texts.filter(repeating), matches.filter(repeating))
+        shorter = pa.array([cut(text.as_py(), match, min_words) for text, match in pairs], pa.string())
+        return pc.replace_with_mask(texts.cast(pa.string()), repeating, shorter)
 
     joined = docs.join(matches, docs[id_col] == matches["_repeating_id"], "left")
     return joined.withColumn(text_col, without_repeats(docs[text_col], F.col("_matches"))).select(*docs.columns)
@@ -88,17 +91,18 @@ def select_lines(hashes: np.ndarray, words: list[int], min_words: int) -> list[i
     return sorted(set(chosen))
 
 
-def cut(text: str | None, matches: list[dict], min_words: int) -> str | None:
-    """`text` without the lines that agree with their `matches` over `min_words` words."""
-    if text is None:
-        return None
+def cut(text: str, matches: pa.ListScalar, min_words: int) -> str:
+    """`text` without the lines that agree with their `matches` over `min_words` words.
+
+    A match has the position `at` of its first line and the `hashes` of the source's lines.
+    """
     hashes, words = hashed_lines(text)
     words_before = np.concatenate([[0], np.cumsum(words)])
     repeated = np.zeros(len(hashes), bool)
     for match in matches:
-        facing = np.array(match["hashes"], np.int64)
-        same = np.concatenate([[False], hashes[match["at"] : match["at"] + len(facing)] == facing, [False]])
-        edges = np.flatnonzero(same[1:] != same[:-1]) + match["at"]
+        at, facing = match["at"].as_py(), match["hashes"].values.to_numpy()
+        same = np.concatenate([[False], hashes[at : at + len(facing)] == facing, [False]])
+        edges = np.flatnonzero(same[1:] != same[:-1]) + at
         for start, end in edges.reshape(-1, 2):
             if words_before[end] - words_before[start] >= min_words:
                 repeated[start:end] = True

@@ -32,7 +32,7 @@ QUOTES = re.compile(r"[\"“”„«»]")
 REPORTING = frozenset("said says wrote called quote quoted word term sagte schrieb wort dit écrit mot dijo escribió palabra".split())
 FEATURES = ("abusive", "quoted", "misspelled", "share")
 #: Words that a Python worker remembers before it starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
