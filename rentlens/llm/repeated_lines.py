@@ -62,7 +62,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
         return pc.replace_with_mask(texts.cast(pa.string()), repeating, shorter)
 
     joined = docs.join(matches, docs[id_col] == matches["_repeating_id"], "left")
-    return joined.withColumn(text_col, without_repeats(docs[text_col], F.col("_matches"))).select(*docs.columns)
+    joined = joined.withColumn(text_col, without_repeats(docs[text_col], matches["_matches"]))
+    return joined.drop(matches["_repeating_id"], matches["_matches"])
 
 
 def hashed_lines(text: str) -> tuple[np.ndarray, list[int]]:
