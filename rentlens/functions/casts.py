@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal with 11 integer digits holds every value a 32-bit integer can take plus one
-# more digit, so anything that overflows it is out of range anyway; 27 fraction digits
-# keep truncation exact for any realistic text.
+# more digit, so anything that overflows it is out of range anyway. A cast rounds to the
+# 27 fraction digits, so surplus digits are cut off before it.
 _TEXT_NUMBER = T.DecimalType(38, 27)
 
 
@@ -27,7 +27,10 @@ def lenient_int(column: str | Column, data_type: T.DataType) -> Column:
     """
     c = F.col(column) if isinstance(column, str) else column
     if isinstance(data_type, T.StringType):
-        return c.try_cast(_TEXT_NUMBER).try_cast(T.IntegerType())
+        c = F.when(F.length(c) > _TEXT_NUMBER.scale, F.regexp_replace(c, r"(\.[0-9]{27})[0-9]+", "$1")).otherwise(c)
+        number = c.try_cast(_TEXT_NUMBER)
+        # Floor and ceiling are exact, while a cast of so many digits to int may round up.
+        return F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).try_cast(T.IntegerType())
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         # try_cast already maps NaN and infinities to NULL; truncation is toward zero.
         return c.try_cast(T.IntegerType())

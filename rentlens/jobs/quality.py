@@ -197,5 +197,5 @@ SITE_CRAWL_FRESHNESS_SQL = """WITH per_site AS (
   FROM rental_posts WHERE region_url IS NOT NULL GROUP BY region_url)
 SELECT s.region_url, s.region, s.state, coalesce(p.n_posts, 0) AS n_posts, coalesce(p.n_listings, 0) AS n_listings,
        p.last_scraped_at,
-       (epoch_us((SELECT max(last_scraped_at) FROM per_site)) - epoch_us(p.last_scraped_at)) / 86400e6 AS days_behind
+       (epoch_us((SELECT max(scraped_at) FROM rental_posts)) - epoch_us(p.last_scraped_at)) / 86400e6 AS days_behind
 FROM region_sites s LEFT JOIN per_site p ON p.region_url = s.region_url"""

@@ -15,6 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Relative rank error of 1/accuracy; 10000 keeps ranks within 0.01% of the count.
 QUANTILE_ACCURACY = 10000
@@ -51,7 +52,10 @@ def approx_median(df: DataFrame, by: str | Sequence[str], column: str, name: str
 def approx_distinct(df: DataFrame, by: str | Sequence[str], column: str, name: str, with_rows: bool = False) -> DataFrame:
     """Per group: approximate number of distinct `column` values (and the row count)."""
     keys = [by] if isinstance(by, str) else list(by)
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_LG_K)).alias(name)]
+    # The sketch ignores empty texts, so every text gets a character in front.
+    is_text = df.schema[column].dataType == T.StringType()
+    value = F.concat(F.lit("="), column) if is_text else F.col(column)
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_LG_K)).alias(name)]
     if with_rows:
         aggs.insert(0, F.count(F.lit(1)).alias("n_rows"))
     return df.groupBy(*keys).agg(*aggs)

@@ -81,8 +81,8 @@ def site_crawl_freshness(raw: DataFrame, sites: DataFrame) -> DataFrame:
     it trails the latest sighting of the whole crawl (NULL for sites with no posts).
 
     Posts are reduced to one row per (site, listing) and then per site before the join
-    with the site list; the crawl's latest sighting is a scalar subquery over the same
-    per-site rows.
+    with the site list; the crawl's latest sighting, also of posts without a site, is a
+    scalar subquery that reads one column.
     """
     per_listing = (
         raw.where(F.col("region_url").isNotNull())
@@ -92,7 +92,7 @@ def site_crawl_freshness(raw: DataFrame, sites: DataFrame) -> DataFrame:
     per_site = per_listing.groupBy("region_url").agg(
         F.sum("n").alias("n_posts"), F.count(F.lit(1)).alias("n_listings"), F.max("last").alias("last_scraped_at")
     )
-    crawl_last = per_site.select(F.max("last_scraped_at")).scalar()
+    crawl_last = raw.select(F.max("scraped_at")).scalar()
     behind = (F.unix_micros(crawl_last) - F.unix_micros("last_scraped_at")) / F.lit(SECONDS_PER_DAY * 1e6)
     return sites.select("region_url", "region", "state").join(per_site, "region_url", "left").select(
         "region_url",

@@ -5,12 +5,13 @@ the job keeps two small tables in its state folder:
 
 * ``partials``: the additive (state, region_first) summary of each processed day,
   partitioned by day and overwritten per day, so recomputing a day replaces it;
-* ``commits``: one row per committed day, appended only after that day's partial is
-  written; a day counts only once it is in the commit log.
+* ``commits``: the raw rows each committed day had, appended only after that day's
+  partial is written; a day counts only once it is in the commit log.
 
-A run scans the pending (uncommitted) days of the input once, writes their partials,
-commits them in day order, and republishes the twelve reports from the committed
-partials, which are as small as days times regions. A run that stops before its commit
+A run scans the pending days of the input once, writes their partials, commits them in
+day order, and republishes the twelve reports from the committed partials, which are as
+small as days times regions. A day is pending until it is committed, and again when the
+input has more rows of it than its last commit; its new partial then replaces the old one. A run that stops before its commit
 leaves no trace in the reports; the next run recomputes the same days and replaces
 their partials, so nothing is lost or counted twice. ``max_batches`` bounds how many
 days one run takes on.
@@ -19,6 +20,7 @@ days one run takes on.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,8 @@ from rentlens.operators.cleaning import clean_listings
 from rentlens.plans.reports import all_reports_from_summary
 from rentlens.sources.sinks import write_reports
 
-COMMITS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("committed_at", T.TimestampType())])
+COMMITS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()), T.StructField("committed_at", T.TimestampType())])
+PARTIALS_SCHEMA = "state string, region_first string, " + ", ".join(f"{c} long" for c in SUMMARY_COLUMNS) + ", day date"
 
 
 def utc_day(ts: str = "scraped_at"):
@@ -43,28 +46,27 @@ def _paths(state_dir: str) -> tuple[str, str]:
 
 
 def committed_days(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The commit log: days whose partial summary counts."""
+    """The commit log: days whose partial summary counts, with the rows they had."""
     _, commits = _paths(state_dir)
     try:
-        return spark.read.schema(COMMITS_SCHEMA).parquet(commits)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], COMMITS_SCHEMA)
-        raise
+        log = spark.read.schema(COMMITS_SCHEMA).parquet(commits)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], COMMITS_SCHEMA)
+    return log.groupBy("day").agg(F.max("n_rows").alias("n_rows"))
 
 
-def pending_batches(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> tuple[DataFrame, list]:
-    """Rows of the first `max_batches` uncommitted days of `raw`, and those days in order.
+def pending_batches(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> tuple[DataFrame, dict]:
+    """Rows of the first `max_batches` pending days of `raw`, and those days' row counts in order.
 
-    The list of days is collected to the driver; it holds one entry per calendar day.
+    The days are collected to the driver; there is one entry per calendar day.
     """
-    spark = raw.sparkSession
-    done = committed_days(spark, state_dir).select("day")
-    pending = raw.withColumn("day", utc_day("scraped_at")).join(done, on="day", how="left_anti")
-    days = [r["day"] for r in pending.select("day").distinct().orderBy("day").collect()]
-    if max_batches is not None:
-        days = days[:max_batches]
-    return pending.where(F.col("day").isin(days)), days
+    dated = raw.withColumn("day", utc_day("scraped_at"))
+    found = dated.groupBy("day").agg(F.count("*").alias("found"))
+    pending = found.join(committed_days(raw.sparkSession, state_dir), "day", "left").where("n_rows is null or found > n_rows")
+    days = {r["day"]: r["found"] for r in pending.orderBy("day").collect()[:max_batches]}
+    return dated.where(F.col("day").isin(list(days))), days
 
 
 def write_partials(batch: DataFrame, state_dir: str) -> None:
@@ -79,7 +81,7 @@ def write_partials(batch: DataFrame, state_dir: str) -> None:
     )
 
 
-def write_pending_partials(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> list:
+def write_pending_partials(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> dict:
     """Write partials of pending days without committing them (the first half of a run)."""
     batch, days = pending_batches(raw, state_dir, max_batches)
     if days:
@@ -87,10 +89,10 @@ def write_pending_partials(raw: DataFrame, state_dir: str, max_batches: int | No
     return days
 
 
-def commit_days(spark: SparkSession, state_dir: str, days: list) -> None:
-    """Append `days` to the commit log in one file; they count from now on."""
+def commit_days(spark: SparkSession, state_dir: str, days: dict) -> None:
+    """Append `days` and their row counts to the commit log in one file; they count from now on."""
     _, commits_path = _paths(state_dir)
-    commits = spark.createDataFrame([(d,) for d in days], "day date").withColumn("committed_at", F.current_timestamp())
+    commits = spark.createDataFrame(list(days.items()), "day date, n_rows long").withColumn("committed_at", F.current_timestamp())
     commits.coalesce(1).write.mode("append").parquet(commits_path)
 
 
@@ -101,33 +103,28 @@ def refresh_reports(
     max_batches: int | None = None,
     publish_each_batch: bool = False,
 ) -> list:
-    """Process the pending day batches of `raw` and republish the twelve reports.
+    """Process the pending day batches of `raw`, all of the crawl so far, and republish the reports.
 
-    By default the pending days are summarised in one pass, committed together and the
-    reports republished once. With `publish_each_batch` every day is summarised,
-    committed and published on its own, in day order (one pass per day).
+    The pending days are summarised in one pass. By default they are committed together
+    and the reports republished once; with `publish_each_batch` every day is committed and
+    published on its own, in day order, from the partials.
     Returns the days committed by this run, in order.
     """
     spark = raw.sparkSession
-    if publish_each_batch:
-        pending, days = pending_batches(raw, state_dir, max_batches)
-        for day in days:
-            write_partials(pending.where(F.col("day") == F.lit(day)), state_dir)
-            commit_days(spark, state_dir, [day])
-            publish_committed(spark, state_dir, out_dir)
-        return days
     days = write_pending_partials(raw, state_dir, max_batches)
-    if days:
-        commit_days(spark, state_dir, days)
-    publish_committed(spark, state_dir, out_dir)
-    return days
+    batches = [{day: n} for day, n in days.items()] if publish_each_batch else [days]
+    for batch in batches or [{}]:
+        if batch:
+            commit_days(spark, state_dir, batch)
+        publish_committed(spark, state_dir, out_dir)
+    return list(days)
 
 
 def committed_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     """The (state, region_first) summary over all committed days."""
     partials_path, _ = _paths(state_dir)
     done = committed_days(spark, state_dir).select("day")
-    partials = spark.read.parquet(partials_path).join(done, on="day", how="left_semi")
+    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path).join(done, on="day", how="left_semi")
     return partials.groupBy("state", REGION_KEY).agg(*[F.sum(c).alias(c) for c in SUMMARY_COLUMNS])
 
 
@@ -138,8 +135,8 @@ def publish_committed(spark: SparkSession, state_dir: str, out_dir: str) -> dict
     """
     try:
         summary = committed_summary(spark, state_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         summary = empty_summary(spark)
     summary = summary.persist(StorageLevel.MEMORY_AND_DISK)

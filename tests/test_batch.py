@@ -63,7 +63,7 @@ def test_incremental_prefixes_and_restart(spark, sf001, scratch_dir):
     prefix = raw.where(day.isin(first))
     assert _long(read_published_reports(spark, out)) == _expected_long(prefix)
     # A run that stops after writing partials but before committing them counts nothing.
-    stopped = write_pending_partials(raw, state, max_batches=15)
+    stopped = list(write_pending_partials(raw, state, max_batches=15))
     refresh_reports(raw, state, out, max_batches=0)
     assert _long(read_published_reports(spark, out)) == _expected_long(prefix)
     assert [r["day"] for r in committed_days(spark, state).orderBy("day").collect()] == first
@@ -76,6 +76,25 @@ def test_incremental_prefixes_and_restart(spark, sf001, scratch_dir):
     assert _long(read_published_reports(spark, out)) == _expected_long(raw)
 
 
+def test_rows_that_arrive_later_for_a_committed_day_count(spark, sf001, scratch_dir):
+    raw = read_table(spark, sf001, "rental_posts")
+    state, out = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "out")
+    half = raw.where("id % 2 = 0")
+    refresh_reports(half, state, out)
+    assert _long(read_published_reports(spark, out)) == _expected_long(half)
+    assert refresh_reports(raw, state, out)
+    assert _long(read_published_reports(spark, out)) == _expected_long(raw)
+
+
+def test_incremental_starts_with_a_batch_without_complete_rows(spark, sf001, scratch_dir):
+    raw = read_table(spark, sf001, "rental_posts")
+    state, out = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "out")
+    refresh_reports(raw.where("price is null"), state, out)
+    assert read_published_reports(spark, out).count() == 0
+    refresh_reports(raw, state, out)
+    assert _long(read_published_reports(spark, out)) == _expected_long(raw)
+
+
 def test_partitioned_storage_round_trip_and_pruning(spark, odd, scratch_dir):
     listings = jobs.cleaned_listings(spark, odd)
     path = os.path.join(scratch_dir, "by_state")
