@@ -12,14 +12,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.storage import stored
 
-LINE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+\Z")
+#: Read by Python and by Spark's own functions alike; the lines of a text together are the text.
+LINE = r"[^.!?\n]*[.!?\n]+[ \t\r\n]*|[^.!?\n]+"
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,9 +38,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
             split = [hashed_lines(text.as_py()) for text in batch.column("text")]
             chosen = [select_lines(hashes, words, min_words) for hashes, words in split]
             hashes = pa.array([h for h, _ in split], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), hashes, pa.array(chosen, pa.list_(pa.int32()))], ["doc_id", "hashes", "chosen"])
+            words = pa.array([w for _, w in split], pa.list_(pa.int32()))
+            columns = [batch.column("doc_id"), hashes, words, pa.array(chosen, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "hashes", "words", "chosen"])
 
-    lines = stored(lines.mapInArrow(fingerprinted, "doc_id long, hashes array<long>, chosen array<int>"), "line-hashes")
+    lines = stored(lines.mapInArrow(fingerprinted, "doc_id long, hashes array<long>, words array<int>, chosen array<int>"), "line-hashes")
     marks = lines.select("doc_id", F.size("hashes").alias("n"), "hashes", F.explode("chosen").alias("at"))
     marks = marks.select(F.element_at("hashes", F.col("at") + 1).alias("hash"), "doc_id", "at", "n")
     first = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("at").alias("uses"))
@@ -52,23 +54,27 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
     facing = F.slice("hashes", begin + 1, F.col("n") + F.least("shift", F.lit(0)))
     sources = lines.select(F.col("doc_id").alias("source"), "hashes")
     matches = later.join(sources, "source").select("doc_id", F.struct((begin - F.col("shift")).alias("at"), facing.alias("hashes")).alias("match"))
-    matches = matches.groupBy("doc_id").agg(F.collect_list("match")).toDF("_repeating_id", "_matches")
+    matches = matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
 
-    @F.arrow_udf("string")
-    def without_repeats(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        repeating = pc.is_valid(matches)
-        pairs = zip(texts.filter(repeating), matches.filter(repeating))
-        shorter = pa.array([cut(text.as_py(), match, min_words) for text, match in pairs], pa.string())
-        return pc.replace_with_mask(texts.cast(pa.string()), repeating, shorter)
+    def compared(batches):
+        for batch in batches:
+            rows = zip(batch.column("hashes"), batch.column("words"), batch.column("matches"))
+            again = [repeated_lines(h.values.to_numpy(), w.values.to_numpy(), m, min_words) for h, w, m in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(again, pa.list_(pa.bool_()))], ["_repeating_id", "_again"])
 
-    joined = docs.join(matches, docs[id_col] == matches["_repeating_id"], "left")
-    joined = joined.withColumn(text_col, without_repeats(docs[text_col], matches["_matches"]))
-    return joined.drop(matches["_repeating_id"], matches["_matches"])
+    repeats = lines.select("doc_id", "hashes", "words").join(matches, "doc_id").mapInArrow(compared, "_repeating_id long, _again array<boolean>")
+    repeats = repeats.dropDuplicates(["_repeating_id"])
+    # The texts themselves never leave Spark here.
+    split = F.regexp_extract_all(docs[text_col], F.lit(LINE), 0)
+    rest = F.array_join(F.filter(split, lambda _, i: ~F.get(repeats["_again"], i)), "")
+    joined = docs.join(repeats, docs[id_col] == repeats["_repeating_id"], "left")
+    joined = joined.withColumn(text_col, F.when(repeats["_again"].isNull(), docs[text_col]).otherwise(rest))
+    return joined.drop(repeats["_repeating_id"], repeats["_again"])
 
 
 def hashed_lines(text: str) -> tuple[np.ndarray, list[int]]:
     """The hash and the number of words of every line."""
-    lines = [line.strip() for line in LINE.findall(text)]
+    lines = [line.strip() for line in re.findall(LINE, text)]
     hashes = np.fromiter((xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines), np.uint64, len(lines))
     return hashes.view(np.int64), [line.count(" ") + 1 if line else 0 for line in lines]
 
@@ -92,12 +98,11 @@ def select_lines(hashes: np.ndarray, words: list[int], min_words: int) -> list[i
     return sorted(set(chosen))
 
 
-def cut(text: str, matches: pa.ListScalar, min_words: int) -> str:
-    """`text` without the lines that agree with their `matches` over `min_words` words.
+def repeated_lines(hashes: np.ndarray, words: np.ndarray, matches: pa.ListScalar, min_words: int) -> np.ndarray:
+    """Which lines agree with one of the `matches` over `min_words` words or more.
 
     A match has the position `at` of its first line and the `hashes` of the source's lines.
     """
-    hashes, words = hashed_lines(text)
     words_before = np.concatenate([[0], np.cumsum(words)])
     repeated = np.zeros(len(hashes), bool)
     for match in matches:
@@ -107,4 +112,4 @@ def cut(text: str, matches: pa.ListScalar, min_words: int) -> str:
         for start, end in edges.reshape(-1, 2):
             if words_before[end] - words_before[start] >= min_words:
                 repeated[start:end] = True
-    return "".join(line for line, again in zip(LINE.findall(text), repeated) if not again)
+    return repeated
