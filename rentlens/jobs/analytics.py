@@ -234,3 +234,17 @@ def rent_per_sqfoot_by_region(spark: SparkSession, tables_dir: str) -> DataFrame
 def mean_price_by_state_beds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and mean rent per state and bedroom count."""
     return a.mean_price_by_state_beds(cleaned_listings(spark, tables_dir))
+
+
+def monthly_rent_trend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rent per state and month of posting, with its ratio to the month before."""
+    return a.monthly_rent_trend_by_state(cleaned_listings(spark, tables_dir))
+
+
+# DuckDB statement of the monthly trend over the cleaned listings.
+MONTHLY_RENT_TREND_SQL = """SELECT m.state, m.posted_month, m.n_priced, m.avg_price,
+  m.avg_price / nullif(p.avg_price, 0) AS ratio_to_previous
+FROM (SELECT state, CAST(date_trunc('month', posted_at) AS DATE) AS posted_month, count(price) AS n_priced,
+        CAST(sum(price) AS DOUBLE) / count(price) AS avg_price FROM listings WHERE price IS NOT NULL GROUP BY ALL) m
+LEFT JOIN (SELECT state, CAST(date_trunc('month', posted_at) AS DATE) AS posted_month,
+        CAST(sum(price) AS DOUBLE) / count(price) AS avg_price FROM listings WHERE price IS NOT NULL GROUP BY ALL) p ON p.state = m.state AND p.posted_month + INTERVAL 1 MONTH = m.posted_month"""

@@ -226,3 +226,20 @@ def mean_price_by_state_beds(listings: DataFrame) -> DataFrame:
     return listings.groupBy("state", "beds").agg(
         F.count(F.lit(1)).alias("n_listings"), mean_of("price").alias("avg_price")
     )
+
+
+def monthly_rent_trend_by_state(listings: DataFrame) -> DataFrame:
+    """Mean rent per state and UTC month of posting, and its ratio to the month directly before.
+
+    The ratio is NULL where that month has no priced listing or a mean of 0.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).cast("int"))
+    months = (
+        listings.where(F.col("price").isNotNull())
+        .groupBy("state", F.trunc(day, "month").alias("posted_month"))
+        .agg(F.count("price").alias("n_priced"), mean_of("price").alias("avg_price"))
+    )
+    in_order = Window.partitionBy("state").orderBy("posted_month")
+    follows = F.add_months(F.lag("posted_month").over(in_order), 1) == F.col("posted_month")
+    previous = F.when(follows, F.lag("avg_price").over(in_order))
+    return months.withColumn("ratio_to_previous", F.try_divide("avg_price", previous))
