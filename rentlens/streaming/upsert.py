@@ -1,23 +1,25 @@
 """A current-listings table kept by upserting each listing's latest sighting from a stream.
 
-Plain Parquet has no in-place MERGE, so the table is copy-on-write by hash bucket of
-``id``. Each micro-batch
-
-1. reduces its rows to the latest sighting per id (a partial aggregate),
-2. reads the current rows of only the buckets it touches,
-3. keeps, per id, the row with the greater ``scraped_at`` (an older late row loses),
-4. writes those buckets to a folder named after the batch,
-5. commits a manifest (bucket -> batch folder holding its current rows) for the batch.
-
-Readers use the manifest of the highest committed batch. A batch replayed after a
-failure rewrites its own folders from the previous manifest, so the result is the same;
-files of earlier versions are left for the reader's retention policy.
+Plain Parquet has no in-place MERGE, so the table is a log that readers resolve:
+
+* ``changes/batch=N``: the latest sighting per id among the rows of micro-batch N, so a
+  small batch writes a small folder;
+* ``snapshots/upto=N``: every so many batches, the whole current table after batch N;
+* ``finished``: the snapshots that were written completely.
+
+Readers take the newest finished snapshot and the changes after it, and keep the row with
+the greatest ``scraped_at`` per id, so an older row that arrives late loses. A batch
+replayed after a failure rewrites its own folder, which gives the same table.
+
+Changes up to the newest finished snapshot, and the snapshots before it, are no longer
+read; a retention rule of the storage may delete them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,90 +27,56 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators.sightings import latest_sightings
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
 
-
-def bucket_of(key: str, n_buckets: int):
-    """Stable bucket number of `key`."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _manifest_dir(target: str) -> str:
-    return f"{target.rstrip('/')}/manifest"
+def newest_snapshot(spark: SparkSession, target: str) -> int:
+    """The last batch covered by a finished snapshot; -1 before the first one."""
+    finished = _read_or_empty(spark, f"{target}/finished", T.StructType().add("upto", "long"))
+    return finished.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
 
 
-def _data_dir(target: str, batch: int) -> str:
-    return f"{target.rstrip('/')}/data/batch={batch}"
+def read_current(spark: SparkSession, target: str, schema: T.StructType, key: str = "id", order: str = "scraped_at") -> DataFrame:
+    """The current table: one row per `key`, the one with the greatest `order`."""
+    upto = newest_snapshot(spark, target)
+    changes = _read_or_empty(spark, f"{target}/changes", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    rows = changes.where(F.col("batch") > upto).select(*schema.fieldNames())
+    if upto >= 0:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{target}/snapshots/upto={upto}"))
+    return latest_sightings(rows, key, order)
 
 
-def latest_manifest(spark: SparkSession, target: str, before: int | None = None) -> tuple[int | None, DataFrame]:
-    """The highest committed manifest version (below `before`) and its rows."""
-    try:
-        versions = spark.read.parquet(_manifest_dir(target)).select("v").distinct()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, spark.createDataFrame([], MANIFEST_SCHEMA)
-        raise
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    top = versions.agg(F.max("v")).first()[0]
-    if top is None:
-        return None, spark.createDataFrame([], MANIFEST_SCHEMA)
-    return top, spark.read.schema(MANIFEST_SCHEMA).parquet(f"{_manifest_dir(target)}/v={top}")
-
-
-def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The current table: for each bucket, the rows in its latest committed batch folder."""
-    _, manifest = latest_manifest(spark, target)
-    paths = [f"{_data_dir(target, r['batch'])}/bucket={r['bucket']}" for r in manifest.collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def merge_batch(batch: DataFrame, batch_id: int, target: str, key: str = "id", order: str = "scraped_at", snapshot_every: int = 50) -> None:
+    """Upsert one micro-batch into the table at `target`; every `snapshot_every` batches, write it whole."""
+    spark = batch.sparkSession
+    latest_sightings(batch, key, order).write.mode("overwrite").parquet(f"{target}/changes/batch={batch_id}")
+    if (batch_id + 1) % snapshot_every == 0 and newest_snapshot(spark, target) < batch_id:
+        current = read_current(spark, target, batch.schema, key, order)
+        current.write.mode("overwrite").parquet(f"{target}/snapshots/upto={batch_id}")
+        spark.range(batch_id, batch_id + 1, 1, 1).toDF("upto").write.mode("append").parquet(f"{target}/finished")
 
 
-def merge_batch(batch: DataFrame, batch_id: int, target: str, key: str = "id", order: str = "scraped_at", n_buckets: int = 64) -> None:
-    """Upsert one micro-batch into the bucketed table at `target` (see module doc)."""
-    spark = batch.sparkSession
-    columns = batch.columns
-    incoming = latest_sightings(batch, key, order).withColumn("bucket", bucket_of(key, n_buckets)).cache()
-    try:
-        touched = {r["bucket"] for r in incoming.select("bucket").distinct().collect()}
-        if not touched:
-            return
-        _, manifest = latest_manifest(spark, target, before=batch_id)
-        entries = manifest.collect()  # one row per bucket
-        prior = [r for r in entries if r["bucket"] in touched]
-        schema = T.StructType([batch.schema[c] for c in columns])
-        merged_input = incoming
-        if prior:
-            paths = [f"{_data_dir(target, r['batch'])}/bucket={r['bucket']}" for r in prior]
-            current = spark.read.schema(schema).parquet(*paths).withColumn("bucket", bucket_of(key, n_buckets))
-            merged_input = current.unionByName(incoming)
-        merged = latest_sightings(merged_input.drop("bucket"), key, order).withColumn("bucket", bucket_of(key, n_buckets))
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(_data_dir(target, batch_id))
-        kept = [(r["bucket"], r["batch"]) for r in entries if r["bucket"] not in touched]
-        rows = kept + [(b, batch_id) for b in sorted(touched)]
-        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{_manifest_dir(target)}/v={batch_id}"
-        )
-    finally:
-        incoming.unpersist()
-
-
-def upsert_into(target: str, key: str = "id", order: str = "scraped_at", n_buckets: int = 64) -> Callable[[DataFrame, int], None]:
+def upsert_into(target: str, key: str = "id", order: str = "scraped_at", snapshot_every: int = 50) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function merging each micro-batch into `target`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, target, key, order, n_buckets)
+        merge_batch(batch, batch_id, target, key, order, snapshot_every)
 
     return merge
 
 
-def start_latest_upsert(raw_stream: DataFrame, target: str, checkpoint_dir: str, n_buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+def start_latest_upsert(raw_stream: DataFrame, target: str, checkpoint_dir: str, snapshot_every: int = 50, available_now: bool = True) -> StreamingQuery:
     """Keep the current-listings table at `target` up to date from `raw_stream`."""
     writer = (
         raw_stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_into(target, n_buckets=n_buckets))
+        .foreachBatch(upsert_into(target, snapshot_every=snapshot_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from rentlens.sources.tables import read_listing_export, read_table
 from rentlens.streaming.clean_append import start_clean_append
 from rentlens.streaming.export_files import start_export_ingest
 from rentlens.streaming.reports import listing_row_stream, start_report_stream
-from rentlens.streaming.upsert import merge_batch, read_current, start_latest_upsert
+from rentlens.streaming.upsert import merge_batch, newest_snapshot, read_current, start_latest_upsert
 from rentlens.streaming.windowed import start_daily_posts
 
 
@@ -74,7 +75,7 @@ def test_upsert_keeps_latest_sighting(spark, landed, tmp_path):
     watch, cp, target = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "current")
     for i in reversed(range(len(parts))):
         land(i, watch)
-        start_latest_upsert(listing_row_stream(spark, watch, raw.schema), target, cp, n_buckets=8).awaitTermination()
+        start_latest_upsert(listing_row_stream(spark, watch, raw.schema), target, cp, snapshot_every=2).awaitTermination()
     assert _counter(read_current(spark, target, raw.schema)) == _counter(latest_sightings(raw))
 
 
@@ -112,14 +113,33 @@ def test_upsert_replay_and_late_rows(spark, tmp_path):
     target = str(tmp_path / "current")
     # Made-up sightings of two listings.
     first = spark.createDataFrame([(1, "900", t), (2, "1500", t), (1, "950", t + dt.timedelta(days=1))], schema)
-    merge_batch(first, 0, target, n_buckets=4)
+    merge_batch(first, 0, target)
     late = spark.createDataFrame([(1, "800", t - dt.timedelta(days=3)), (2, "1400", t + dt.timedelta(days=2))], schema)
-    merge_batch(late, 1, target, n_buckets=4)
-    merge_batch(late, 1, target, n_buckets=4)  # a replayed batch gives the same table
+    merge_batch(late, 1, target)
+    merge_batch(late, 1, target)  # a replayed batch gives the same table
     got = sorted(tuple(r) for r in read_current(spark, target, first.schema).collect())
     assert got == [(1, "950", t + dt.timedelta(days=1)), (2, "1400", t + dt.timedelta(days=2))]
 
 
+def test_upsert_writes_small_batches_and_reads_only_what_follows_a_snapshot(spark, tmp_path):
+    schema = "id bigint, price string, scraped_at timestamp"
+    t = dt.datetime(2026, 5, 1)
+    target = str(tmp_path / "current")
+    # Made-up sightings: a hundred listings, then one of them again, four times.
+    merge_batch(spark.createDataFrame([(i, "900", t) for i in range(100)], schema), 0, target, snapshot_every=3)
+    for n in range(1, 5):
+        again = spark.createDataFrame([(7, str(n), t + dt.timedelta(days=n))], schema)
+        merge_batch(again, n, target, snapshot_every=3)
+        assert spark.read.parquet(f"{target}/changes/batch={n}").count() == 1
+    assert newest_snapshot(spark, target) == 2
+    merge_batch(spark.createDataFrame([(7, "2", t + dt.timedelta(days=2))], schema), 2, target, snapshot_every=3)
+    current = read_current(spark, target, again.schema)
+    assert current.count() == 100 and current.where("id = 7").first()["price"] == "4"
+    for old in ("changes/batch=0", "changes/batch=1"):
+        shutil.rmtree(f"{target}/{old}")
+    assert read_current(spark, target, again.schema).count() == 100
+
+
 def test_export_files_read_once_across_restarts(spark, sf01, tmp_path):
     lines = pq.read_table(f"{sf01}/export_lines.parquet").to_pylist()
     files = {}
