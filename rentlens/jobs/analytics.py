@@ -10,6 +10,7 @@ from rentlens.operators import sketches
 from rentlens.operators.cleaning import filter_state
 from rentlens.plans import analytics as a
 from rentlens.plans.reports import cheapest_states as cheapest_states_report
+from rentlens.session import job_dir
 from rentlens.sources.tables import read_table
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -221,9 +222,12 @@ def rent_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_listings(fit_rent_model(listings, evaluate=False), listings)
 
 
-def rent_outliers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned listings with rents far outside their region's interquartile range."""
-    return a.rent_outliers_by_region(cleaned_listings(spark, tables_dir))
+def rent_outliers_by_region(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned listings with rents far outside their region's interquartile range; publishes the quartiles."""
+    listings = cleaned_listings(spark, tables_dir)
+    out_dir = out_dir or job_dir(spark, "rent-quartiles", tables_dir)
+    a.rent_quartiles_by_region(listings).write.mode("overwrite").parquet(out_dir)
+    return a.rent_outliers_by_region(listings, spark.read.parquet(out_dir))
 
 
 def rent_per_sqfoot_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans.batch import read_published_reports
-from rentlens.plans.exports import export_records, publish_export_reports, quarantine_malformed
-from rentlens.session import shared_dir
-from rentlens.sources.tables import read_table
+from rentlens.plans.exports import export_records, publish_export_reports, read_malformed, store_records
+from rentlens.session import job_dir
+from rentlens.sources.tables import read_listings, read_table
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,15 +20,26 @@ def read_listing_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_records(export_lines(spark, tables_dir))
 
 
-def export_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine records with the wrong number of fields and read the quarantine back."""
-    out = shared_dir(spark, "export-quarantine")
-    quarantine_malformed(export_lines(spark, tables_dir), out)
-    return spark.read.parquet(out).select("file_name", "first_line_no", "n_fields")
+def export_malformed_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the export records, those with the wrong number of fields apart, and return the latter."""
+    out_dir = out_dir or job_dir(spark, "export-records", tables_dir)
+    store_records(export_lines(spark, tables_dir), out_dir)
+    return read_malformed(spark, out_dir).select("file_name", "first_line_no", "n_fields")
 
 
-def csv_listing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_listing_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report job on the export records: publish the twelve reports, read them back long."""
-    out = shared_dir(spark, "csv-listing-reports")
-    publish_export_reports(read_listing_export(spark, tables_dir), out)
-    return read_published_reports(spark, out)
+    out_dir = out_dir or job_dir(spark, "csv-listing-reports", tables_dir)
+    publish_export_reports(read_listing_export(spark, tables_dir), out_dir)
+    return read_published_reports(spark, out_dir)
+
+
+def csv_file_reports(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """The report job on listing CSV files with a header: publish the twelve reports, read them back long.
+
+    Each file is read by one task, since a quoted field may hold line breaks.
+    """
+    out_dir = out_dir or job_dir(spark, "csv-file-reports", csv_path)
+    records = read_listings(spark, csv_path, inferSchema=False, multiLine=True, escape='"')
+    publish_export_reports(records, out_dir)
+    return read_published_reports(spark, out_dir)

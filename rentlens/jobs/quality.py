@@ -10,7 +10,7 @@ from rentlens.plans import crawl_history
 from rentlens.operators import sightings as s
 from rentlens.functions.text import region_prefix as region_prefix_expr
 from rentlens.operators.cleaning import COMPLETE_ROW_SQL, lenient_text_int_sql
-from rentlens.session import shared_dir
+from rentlens.session import job_dir
 from rentlens.sources.tables import read_table
 
 
@@ -35,11 +35,11 @@ def rejects_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.rejects_by_column(raw_listings(spark, tables_dir))
 
 
-def rejected_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_listing_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows cleaning removes, with their reason, to a quarantine table and read it back."""
-    out = shared_dir(spark, "rejected-listing-rows")
-    q.rejected_rows(raw_listings(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out_dir = out_dir or job_dir(spark, "rejected-listing-rows", tables_dir)
+    q.rejected_rows(raw_listings(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def conversion_failures_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,11 +62,11 @@ def repeated_listing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.repeated_ids(raw_listings(spark, tables_dir))
 
 
-def latest_sighting_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_sighting_per_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current-listings table (latest sighting per id) and read it back."""
-    out = shared_dir(spark, "current-listings")
-    s.latest_sightings(raw_listings(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out_dir = out_dir or job_dir(spark, "current-listings", tables_dir)
+    s.latest_sightings(raw_listings(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rentlens.plans import reports as r
 from rentlens.operators.sightings import latest_sightings
 from rentlens.plans.batch import publish_listing_reports, read_published_reports
 from rentlens.plans.storage import read_by_state, write_by_state
-from rentlens.session import shared_dir
+from rentlens.session import job_dir
 from rentlens.sources.tables import read_table
 
 
@@ -90,30 +90,30 @@ def pet_counts_by_region_ca(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.pet_counts_by_region(cleaned_listings(spark, tables_dir), "ca")
 
 
-def listing_reports_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_reports_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole batch job: publish the twelve reports, then read them back in long form."""
-    out_dir = shared_dir(spark, "listing-reports")
+    out_dir = out_dir or job_dir(spark, "listing-reports", tables_dir)
     publish_listing_reports(raw_listings(spark, tables_dir), out_dir)
     return read_published_reports(spark, out_dir)
 
 
-def reports_on_latest_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reports_on_latest_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch job over each listing's latest sighting only, read back in long form.
 
     Which row is latest depends only on id and scraped_at, so the columns the cleaning
     drops (long descriptions, links) are dropped first and never cross the shuffle.
     """
-    out_dir = shared_dir(spark, "latest-sighting-reports")
+    out_dir = out_dir or job_dir(spark, "latest-sighting-reports", tables_dir)
     publish_listing_reports(latest_sightings(drop_columns(raw_listings(spark, tables_dir))), out_dir)
     return read_published_reports(spark, out_dir)
 
 
-def store_clean_listings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_clean_listings_by_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned listings partitioned by state and read the table back."""
     listings = cleaned_listings(spark, tables_dir)
-    path = shared_dir(spark, "listings-by-state")
-    write_by_state(listings, path)
-    return read_by_state(spark, path, listings.schema)
+    out_dir = out_dir or job_dir(spark, "listings-by-state", tables_dir)
+    write_by_state(listings, out_dir)
+    return read_by_state(spark, out_dir, listings.schema)
 
 
 def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,11 +84,17 @@ def pet_policy_share_by_state(listings: DataFrame) -> DataFrame:
 
 
 def listing_rollup(listings: DataFrame) -> DataFrame:
-    """Counts and mean rent per (state, region_first), per state and overall, in one result."""
-    grouped = listings.rollup("state", REGION_KEY).agg(
+    """Counts and mean rent per (state, region_first), per state and overall, in one result.
+
+    The listings are summed per region first, so only that small table is rolled up.
+    """
+    per_region = listings.groupBy("state", REGION_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("price_sum"), F.count("price").alias("price_count")
+    )
+    grouped = per_region.rollup("state", REGION_KEY).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("n_listings"),
-        mean_of("price").alias("avg_price"),
+        F.sum("n").alias("n_listings"),
+        mean_from(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"),
     )
     level = F.when(F.col("_gid") == 0, "region").when(F.col("_gid") == 1, "state").otherwise("all")
     return grouped.select(level.alias("level"), "state", REGION_KEY, "n_listings", "avg_price")
@@ -180,26 +186,29 @@ def census_region_mean_price(listings: DataFrame, states: DataFrame) -> DataFram
     )
 
 
-def rent_outliers_by_region(listings: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Listings whose rent lies more than `factor` interquartile ranges outside their
-    (state, region_first) quartiles, such as placeholder rents of 0 or 99999.
+def rent_quartiles_by_region(listings: DataFrame) -> DataFrame:
+    """First and third quartile of the rents of every (state, region_first).
 
-    Quartiles are approximate per region (exact for regions of up to about ten thousand
-    priced rows); the quartile table has one row per region, so the join back to the
-    listings broadcasts it after adaptive execution has measured it.
+    Approximate per region, and exact for regions of up to about ten thousand priced rows.
     """
-    priced = listings.where(F.col("price").isNotNull())
-    quartiles = priced.groupBy("state", REGION_KEY).agg(
+    quartiles = listings.where(F.col("price").isNotNull()).groupBy("state", REGION_KEY).agg(
         F.percentile_approx("price", [0.25, 0.75], 10000).alias("_q")
     )
-    bounds = quartiles.select(
-        "state", REGION_KEY, F.col("_q")[0].alias("q1_price"), F.col("_q")[1].alias("q3_price")
-    )
+    return quartiles.select("state", REGION_KEY, F.col("_q")[0].alias("q1_price"), F.col("_q")[1].alias("q3_price"))
+
+
+def rent_outliers_by_region(listings: DataFrame, quartiles: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Listings whose rent lies more than `factor` interquartile ranges outside their
+    region's `quartiles`, such as placeholder rents of 0 or 99999.
+
+    Pass quartiles that are stored already: Spark then knows their size when it plans the
+    join, and sends that small table to the listings instead of shuffling the listings.
+    """
     iqr = F.col("q3_price") - F.col("q1_price")
     low = F.col("price") < F.col("q1_price") - F.lit(factor) * iqr
     high = F.col("price") > F.col("q3_price") + F.lit(factor) * iqr
     return (
-        priced.join(bounds, ["state", REGION_KEY])
+        listings.join(quartiles, ["state", REGION_KEY])
         .where(low | high)
         .select("id", "scraped_at", "state", REGION_KEY, "price", "q1_price", "q3_price")
     )

@@ -7,6 +7,7 @@ when a session has none (a laptop, a test) does ``shared_dir`` create a local on
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where `job` publishes for the input `tables_dir` unless told otherwise.
+
+    The same folder below the shared checkpoint folder every time, so that a rerun
+    replaces what the run before it published.
+    """
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/published/{job}-{source}"

@@ -24,9 +24,10 @@ def report_path(base_path: str, name: str) -> str:
 def write_report(df: DataFrame, base_path: str, name: str, format: str = "parquet", mode: str = "overwrite") -> str:
     """Write one report to ``base_path/name``; returns the path written.
 
-    The output committer publishes a folder only when its job commits, and marks it with
-    _SUCCESS; a stopped write is replaced whole by the next overwrite. CSV output keeps
-    leading and trailing spaces, which are part of region keys.
+    Spark removes the earlier output when the write begins and marks the new one with
+    _SUCCESS when it is whole; a stopped write is replaced whole by the next one. Readers
+    of a live report should wait for that mark. CSV output keeps leading and trailing
+    spaces, which are part of region keys.
     """
     path = report_path(base_path, name)
     writer = df.coalesce(1).write.mode(mode).format(format)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentlens.jobs import exports
 from rentlens.operators.csv_records import assemble_records, field_count, parse_records
 from rentlens.plans.batch import compute_reports, reports_long
-from rentlens.plans.exports import export_records
+from rentlens.plans.exports import export_records, read_well_formed
 from rentlens.operators.cleaning import clean_export_records
 from rentlens.sources.tables import EXPORT_SCHEMA, read_listing_export
 
@@ -27,32 +27,32 @@ def _brute_force(tables_dir):
     records, malformed = [], []
     for name, numbered in files.items():
         numbered.sort()
-        starts = []
-        text = ""
-        for i, (no, line) in enumerate(numbered):
-            starts.append((len(text), no))
-            text += line + ("\n" if i < len(numbered) - 1 else "")
+        text = "\n".join(line for _, line in numbered)
         reader = csv.reader(io.StringIO(text, newline=""))
         header = next(reader)
         assert len(header) == 22
+        read = reader.line_num
         for rec in reader:
+            first, read = numbered[read][0], reader.line_num
             if not rec:
                 continue
             if len(rec) != 22:
-                malformed.append((name, len(rec)))
+                malformed.append((name, first, len(rec)))
             rec = (rec + [""] * 22)[:22]
             records.append(tuple(None if v == "" else v for v in rec))
     return records, malformed
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd", "sf1"])
-def test_records_match_csv_module(spark, request, folder):
+def test_records_match_csv_module(spark, request, scratch_dir, folder):
     tables = request.getfixturevalue(folder)
     expected, malformed = _brute_force(tables)
     got = [tuple(r) for r in exports.read_listing_export(spark, tables).collect()]
     assert Counter(got) == Counter(expected)
-    bad = exports.export_malformed_records(spark, tables).collect()
-    assert Counter((r["file_name"], r["n_fields"]) for r in bad) == Counter(malformed)
+    bad = exports.export_malformed_records(spark, tables, scratch_dir).collect()
+    assert Counter(tuple(r) for r in bad) == Counter(malformed)
+    kept = Counter(tuple(r) for r in read_well_formed(spark, scratch_dir).collect())
+    assert kept.total() == len(expected) - len(malformed) and kept <= Counter(expected)
 
 
 def test_record_assembly_edge_cases(spark):
