@@ -106,13 +106,6 @@ def listing_summary(listings: DataFrame, keys: Sequence[str] = ("state", REGION_
     return listings.groupBy(*keys).agg(*summary_aggregates())
 
 
-def empty_summary(spark) -> DataFrame:
-    """A (state, region_first) summary with no rows, for inputs that have none yet."""
-    fields = [T.StructField("state", T.StringType()), T.StructField(REGION_KEY, T.StringType())]
-    fields += [T.StructField(c, T.LongType()) for c in SUMMARY_COLUMNS]
-    return spark.createDataFrame([], T.StructType(fields))
-
-
 def rollup_summary(summary: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Add summary rows up to coarser `by` keys; sums of sums, so still exact."""
     keys = [by] if isinstance(by, str) else list(by)

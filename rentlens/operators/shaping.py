@@ -42,13 +42,14 @@ def report_series(report: DataFrame, key: str, values: Sequence[str] | None = No
     return report.select(F.inline(_bars(key, values, None)))
 
 
-def stack_reports(reports: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+def stack_reports(reports: Mapping[str, tuple[DataFrame, str]], keep: Sequence[str] = ()) -> DataFrame:
     """Stack named reports in long form with a leading ``report`` column.
 
-    `reports` maps report name -> (report DataFrame, its key column).
+    `reports` maps report name -> (report DataFrame, its key column). Columns in `keep`
+    come first and are repeated on every row.
     """
     parts = []
     for name, (df, key) in reports.items():
-        values = [c for c in df.columns if c != key]
-        parts.append(df.select(F.inline(_bars(key, values, name))))
+        values = [c for c in df.columns if c != key and c not in keep]
+        parts.append(df.select(*keep, F.inline(_bars(key, values, name))))
     return reduce(DataFrame.union, parts)

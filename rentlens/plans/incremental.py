@@ -1,37 +1,45 @@
 """Reports refreshed from daily crawl batches, each batch counted exactly once.
 
 The crawl arrives in batches, one per UTC calendar day of ``scraped_at``. Between runs
-the job keeps two small tables in its state folder:
+the job keeps three small tables in its state folder:
 
 * ``partials``: the additive (state, region_first) summary of each processed day,
   partitioned by day and overwritten per day, so recomputing a day replaces it;
 * ``commits``: the raw rows each committed day had, appended only after that day's
-  partial is written; a day counts only once it is in the commit log.
-
-A run scans the pending days of the input once, writes their partials, commits them in
-day order, and republishes the twelve reports from the committed partials, which are as
-small as days times regions. A day is pending until it is committed, and again when the
-input has more rows of it than its last commit; its new partial then replaces the old one. A run that stops before its commit
-leaves no trace in the reports; the next run recomputes the same days and replaces
-their partials, so nothing is lost or counted twice. ``max_batches`` bounds how many
-days one run takes on.
+  partial is written; a day counts only once it is in the commit log;
+* ``published``: the days whose reports are published, with the raw rows up to that day.
+
+A run scans the pending days of the input once, writes their partials and commits them.
+It then publishes the twelve reports as they stand after every newly committed day, all
+days in one job, and the reports as they stand now under their own names. Both come from
+the partials, which are as small as days times regions, so the crawl is not read again.
+
+A day is pending until it is committed, and again when the input has more rows of it than
+its last commit; its new partial then replaces the old one, and the reports of that day
+and all later ones are published anew. A run that stops before its commit leaves no trace
+in the reports; the next run recomputes the same days and replaces their partials, so
+nothing is lost or counted twice. A run that stops before it has published is caught up
+by the next. ``max_batches`` bounds how many days one run takes on.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.functions.columns import REGION_KEY
-from rentlens.operators.aggregates import SUMMARY_COLUMNS, empty_summary, summary_aggregates
+from rentlens.operators.aggregates import SUMMARY_COLUMNS, rollup_summary, summary_aggregates
 from rentlens.operators.cleaning import clean_listings
-from rentlens.plans.reports import all_reports_from_summary
+from rentlens.operators.shaping import stack_reports
+from rentlens.plans.reports import REPORTS, all_reports_from_summary, report_from_summary
 from rentlens.sources.sinks import write_reports
 
-COMMITS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()), T.StructField("committed_at", T.TimestampType())])
+DAYS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()), T.StructField("logged_at", T.TimestampType())])
 PARTIALS_SCHEMA = "state string, region_first string, " + ", ".join(f"{c} long" for c in SUMMARY_COLUMNS) + ", day date"
 
 
@@ -40,29 +48,34 @@ def utc_day(ts: str = "scraped_at"):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _paths(state_dir: str) -> tuple[str, str]:
-    base = state_dir.rstrip("/")
-    return f"{base}/partials", f"{base}/commits"
-
-
-def committed_days(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The commit log: days whose partial summary counts, with the rows they had."""
-    _, commits = _paths(state_dir)
+def _logged_days(spark: SparkSession, path: str) -> DataFrame:
+    """The days in the log at `path`, each with its highest row count."""
     try:
-        log = spark.read.schema(COMMITS_SCHEMA).parquet(commits)
+        log = spark.read.schema(DAYS_SCHEMA).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        log = spark.createDataFrame([], COMMITS_SCHEMA)
+        log = spark.createDataFrame([], DAYS_SCHEMA)
     return log.groupBy("day").agg(F.max("n_rows").alias("n_rows"))
 
 
+def _log_days(spark: SparkSession, path: str, days: dict) -> None:
+    """Append `days` and their row counts to the log at `path` in one file."""
+    rows = spark.createDataFrame(list(days.items()), "day date, n_rows long").withColumn("logged_at", F.current_timestamp())
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def committed_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The days whose partial summary counts, with the raw rows they had."""
+    return _logged_days(spark, f"{state_dir}/commits")
+
+
 def pending_batches(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> tuple[DataFrame, dict]:
     """Rows of the first `max_batches` pending days of `raw`, and those days' row counts in order.
 
     The days are collected to the driver; there is one entry per calendar day.
     """
-    dated = raw.withColumn("day", utc_day("scraped_at"))
+    dated = raw.where("scraped_at is not null").withColumn("day", utc_day("scraped_at"))
     found = dated.groupBy("day").agg(F.count("*").alias("found"))
     pending = found.join(committed_days(raw.sparkSession, state_dir), "day", "left").where("n_rows is null or found > n_rows")
     days = {r["day"]: r["found"] for r in pending.orderBy("day").collect()[:max_batches]}
@@ -71,13 +84,13 @@ def pending_batches(raw: DataFrame, state_dir: str, max_batches: int | None = No
 
 def write_partials(batch: DataFrame, state_dir: str) -> None:
     """Write the per-day summaries of `batch`, replacing those days' earlier partials."""
-    partials_path, _ = _paths(state_dir)
     partial = clean_listings(batch).groupBy("day", "state", REGION_KEY).agg(*summary_aggregates())
     (
-        partial.write.mode("overwrite")
+        partial.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(partials_path)
+        .parquet(f"{state_dir}/partials")
     )
 
 
@@ -90,58 +103,94 @@ def write_pending_partials(raw: DataFrame, state_dir: str, max_batches: int | No
 
 
 def commit_days(spark: SparkSession, state_dir: str, days: dict) -> None:
-    """Append `days` and their row counts to the commit log in one file; they count from now on."""
-    _, commits_path = _paths(state_dir)
-    commits = spark.createDataFrame(list(days.items()), "day date, n_rows long").withColumn("committed_at", F.current_timestamp())
-    commits.coalesce(1).write.mode("append").parquet(commits_path)
-
-
-def refresh_reports(
-    raw: DataFrame,
-    state_dir: str,
-    out_dir: str,
-    max_batches: int | None = None,
-    publish_each_batch: bool = False,
-) -> list:
-    """Process the pending day batches of `raw`, all of the crawl so far, and republish the reports.
-
-    The pending days are summarised in one pass. By default they are committed together
-    and the reports republished once; with `publish_each_batch` every day is committed and
-    published on its own, in day order, from the partials.
+    """Commit `days` with their row counts; their partials count from now on."""
+    _log_days(spark, f"{state_dir}/commits", days)
+
+
+def refresh_reports(raw: DataFrame, state_dir: str, out_dir: str, max_batches: int | None = None) -> list:
+    """Process the pending day batches of `raw`, all of the crawl so far, and publish the reports.
+
     Returns the days committed by this run, in order.
     """
     spark = raw.sparkSession
     days = write_pending_partials(raw, state_dir, max_batches)
-    batches = [{day: n} for day, n in days.items()] if publish_each_batch else [days]
-    for batch in batches or [{}]:
-        if batch:
-            commit_days(spark, state_dir, batch)
-        publish_committed(spark, state_dir, out_dir)
+    if days:
+        commit_days(spark, state_dir, days)
+    publish_each_day(spark, state_dir, out_dir)
+    publish_committed(spark, state_dir, out_dir)
     return list(days)
 
 
-def committed_summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The (state, region_first) summary over all committed days."""
-    partials_path, _ = _paths(state_dir)
-    done = committed_days(spark, state_dir).select("day")
-    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path).join(done, on="day", how="left_semi")
-    return partials.groupBy("state", REGION_KEY).agg(*[F.sum(c).alias(c) for c in SUMMARY_COLUMNS])
+def committed_partials(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The partial summaries of the committed days; none before the first is written."""
+    try:
+        partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{state_dir}/partials")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PARTIALS_SCHEMA)
+    return partials.join(committed_days(spark, state_dir).select("day"), on="day", how="left_semi")
 
 
 def publish_committed(spark: SparkSession, state_dir: str, out_dir: str) -> dict[str, str]:
-    """Republish the twelve reports from the committed partial summaries.
+    """Publish the twelve reports over all committed days, each under its own name.
 
     Before any day is committed the reports are published empty, with their columns.
     """
-    try:
-        summary = committed_summary(spark, state_dir)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        summary = empty_summary(spark)
-    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = rollup_summary(committed_partials(spark, state_dir), ["state", REGION_KEY]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary.count()  # fill the cache once before the report writes run side by side
         return write_reports(all_reports_from_summary(summary), out_dir)
     finally:
         summary.unpersist()
+
+
+def summary_after_each_day(partials: DataFrame, days: list, wanted: list) -> DataFrame:
+    """The (state, region_first) summary of all `partials` up to each of the `wanted` days.
+
+    `days` are all days of the partials in order. A region's running sums hold from a day
+    it has rows on until the next such day, and are repeated for the days between.
+    """
+    spark = partials.sparkSession
+    numbered = spark.createDataFrame([(day, i) for i, day in enumerate(days)], "day date, n int")
+    region = Window.partitionBy("state", REGION_KEY).orderBy("n")
+    so_far = region.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = partials.join(numbered, "day").select(
+        "state",
+        REGION_KEY,
+        *[F.sum(c).over(so_far).alias(c) for c in SUMMARY_COLUMNS],
+        F.greatest("n", F.lit(days.index(wanted[0]))).alias("first"),
+        (F.lead("n", 1, len(days)).over(region) - 1).alias("last"),
+    )
+    held = running.where("first <= last").withColumn("n", F.explode(F.sequence("first", "last"))).drop("first", "last")
+    return held.join(numbered.where(F.col("day").isin(wanted)), "n").drop("n")
+
+
+def publish_each_day(spark: SparkSession, state_dir: str, out_dir: str) -> list:
+    """Publish the reports as they stand after each committed day that lacks them; returns those days.
+
+    They go to ``out_dir/reports_by_day`` in long form, one partition per day. Days are
+    handled on the driver; there is one entry per calendar day.
+    """
+    committed = [(r["day"], r["n_rows"]) for r in committed_days(spark, state_dir).orderBy("day").collect()]
+    days = [day for day, _ in committed]
+    rows_so_far = dict(zip(days, accumulate(n for _, n in committed)))
+    published = {r["day"]: r["n_rows"] for r in _logged_days(spark, f"{state_dir}/published").collect()}
+    wanted = [day for day in days if published.get(day) != rows_so_far[day]]
+    if not wanted:
+        return []
+    summary = summary_after_each_day(committed_partials(spark, state_dir), days, wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports = {spec.name: (report_from_summary(summary, spec, within="day"), spec.key) for spec in REPORTS}
+        (
+            stack_reports(reports, keep=["day"])
+            .hint("rebalance", "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(f"{out_dir}/reports_by_day")
+        )
+    finally:
+        summary.unpersist()
+    _log_days(spark, f"{state_dir}/published", {day: rows_so_far[day] for day in wanted})
+    return wanted

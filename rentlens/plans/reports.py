@@ -33,7 +33,7 @@ from rentlens.operators.aggregates import (
     mean_of,
 )
 from rentlens.operators.cleaning import filter_state
-from rentlens.operators.ranking import bottom_k, top_k
+from rentlens.operators.ranking import bottom_k, top_k, top_k_within
 
 TOP_K = 10
 
@@ -110,9 +110,11 @@ def build_report(listings: DataFrame, spec: ReportSpec, k: int = TOP_K) -> DataF
     return _rank(spec, df.groupBy(spec.key).agg(*aggs), k)
 
 
-def report_from_summary(summary: DataFrame, spec: ReportSpec, k: int = TOP_K) -> DataFrame:
+def report_from_summary(summary: DataFrame, spec: ReportSpec, k: int = TOP_K, within: str | None = None) -> DataFrame:
     """Roll one report up from the additive (state, region_first) summary.
 
+    With `within`, a column of the summary, there is one such report for each of its values.
+
     Only the sums the report needs are added up, and a mean is divided inside the same
     aggregate, so the plan is one filter, one aggregate and, for rankings, one top-k.
     """
@@ -122,7 +124,12 @@ def report_from_summary(summary: DataFrame, spec: ReportSpec, k: int = TOP_K) ->
         aggs = [mean_from(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(f"avg_{m}")]
     else:
         aggs = [F.sum(c).alias(c) for c in spec.counts]
-    return _rank(spec, df.groupBy(spec.key).agg(*aggs), k)
+    if within is None:
+        return _rank(spec, df.groupBy(spec.key).agg(*aggs), k)
+    grouped = df.groupBy(within, spec.key).agg(*aggs)
+    if not spec.measure:
+        return grouped
+    return top_k_within(grouped, within, f"avg_{spec.measure}", spec.key, k, spec.kind == "highest_mean").drop("rank")
 
 
 def all_reports_from_summary(summary: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:

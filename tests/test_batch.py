@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentlens.jobs import reports as jobs
 from rentlens.operators.cleaning import clean_listings
 from rentlens.plans.batch import compute_reports, publish_listing_reports, read_published_reports, reports_long
-from rentlens.plans.incremental import committed_days, refresh_reports, write_pending_partials
+from rentlens.plans.incremental import committed_days, refresh_reports, utc_day, write_pending_partials
 from rentlens.plans.reports import REPORT_NAMES, REPORTS
 from rentlens.plans.storage import read_by_state, write_by_state
 from rentlens.sources.sinks import write_report
@@ -54,6 +54,15 @@ def test_csv_output_keeps_key_spaces(spark, scratch_dir):
     assert sorted(r["region_first"] for r in back.collect()) == [" bay", "bay "]
 
 
+def _assert_published_after(spark, out, raw, days, places):
+    """The reports published for the days at `places` cover all rows up to each of them."""
+    by_day = spark.read.parquet(os.path.join(out, "reports_by_day"))
+    assert by_day.select("day").distinct().count() <= raw.select(utc_day()).distinct().count()
+    for day in (days[i] for i in places):
+        published = by_day.where(F.col("day") == day).select("report", "category", "series", "value")
+        assert _long(published) == _expected_long(raw.where(utc_day() <= F.lit(day))), day
+
+
 def test_incremental_prefixes_and_restart(spark, sf001, scratch_dir):
     raw = read_table(spark, sf001, "rental_posts")
     state, out = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "out")
@@ -67,13 +76,14 @@ def test_incremental_prefixes_and_restart(spark, sf001, scratch_dir):
     refresh_reports(raw, state, out, max_batches=0)
     assert _long(read_published_reports(spark, out)) == _expected_long(prefix)
     assert [r["day"] for r in committed_days(spark, state).orderBy("day").collect()] == first
-    one_by_one = refresh_reports(raw, state, out, max_batches=2, publish_each_batch=True)
+    one_by_one = refresh_reports(raw, state, out, max_batches=2)
     assert one_by_one == stopped[:2]
     assert _long(read_published_reports(spark, out)) == _expected_long(raw.where(day.isin(first + one_by_one)))
     second = refresh_reports(raw, state, out)
     assert second[: len(stopped) - 2] == stopped[2:]
     assert refresh_reports(raw, state, out) == []
     assert _long(read_published_reports(spark, out)) == _expected_long(raw)
+    _assert_published_after(spark, out, raw, first + one_by_one + second, [0, 1, 7, 19, 20, 21, 60, -1])
 
 
 def test_rows_that_arrive_later_for_a_committed_day_count(spark, sf001, scratch_dir):
@@ -82,8 +92,10 @@ def test_rows_that_arrive_later_for_a_committed_day_count(spark, sf001, scratch_
     half = raw.where("id % 2 = 0")
     refresh_reports(half, state, out)
     assert _long(read_published_reports(spark, out)) == _expected_long(half)
-    assert refresh_reports(raw, state, out)
+    days = refresh_reports(raw, state, out)
+    assert days
     assert _long(read_published_reports(spark, out)) == _expected_long(raw)
+    _assert_published_after(spark, out, raw, days, [0, 5, -1])
 
 
 def test_incremental_starts_with_a_batch_without_complete_rows(spark, sf001, scratch_dir):
