@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already has, line by line.
 
-A line is a sentence or the rest of a text line. Every stretch of lines that reaches the minimum
-passage length selects its line with the smallest hash (winnowing), so two texts that share such
-a passage select the same line of it. Equal selected lines show where a document may repeat an
-earlier one; from there the match extends in both directions as far as the lines agree.
+A line is a sentence or the rest of a text line. Every repeated passage is made up of stretches
+of lines that just reach the minimum passage length, so each text is described by the hashes of
+all its shortest stretches. A stretch that an earlier document has, or that the same text has
+further up, is taken out; together these stretches are exactly the repeated passages.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from rentlens.llm.storage import stored
 
 #: Read by Python and by Spark's own functions alike; the lines of a text together are the text.
 LINE = r"[^.!?\n]*[.!?\n]+[ \t\r\n]*|[^.!?\n]+"
+#: An odd number, so it has an inverse among 64-bit integers.
+BASE = 0x9E3779B97F4A7C15
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -35,38 +37,26 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
 
     def fingerprinted(batches):
         for batch in batches:
-            split = [hashed_lines(text.as_py()) for text in batch.column("text")]
-            chosen = [select_lines(hashes, words, min_words) for hashes, words in split]
-            hashes = pa.array([h for h, _ in split], pa.list_(pa.int64()))
-            words = pa.array([w for _, w in split], pa.list_(pa.int32()))
-            columns = [batch.column("doc_id"), hashes, words, pa.array(chosen, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "hashes", "words", "chosen"])
-
-    lines = stored(lines.mapInArrow(fingerprinted, "doc_id long, hashes array<long>, words array<int>, chosen array<int>"), "line-hashes")
-    marks = lines.select("doc_id", F.size("hashes").alias("n"), "hashes", F.explode("chosen").alias("at"))
-    marks = marks.select(F.element_at("hashes", F.col("at") + 1).alias("hash"), "doc_id", "at", "n")
-    first = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("at").alias("uses"))
-    later = marks.join(first.where("uses > 1"), "hash").where(F.struct("doc_id", "at") > F.col("first"))
-    # Line i of the later document faces line i + shift of the source.
-    later = later.select("doc_id", "n", F.col("first.doc_id").alias("source"), (F.col("first.at") - F.col("at")).alias("shift")).distinct()
-
-    begin = F.greatest("shift", F.lit(0))
-    facing = F.slice("hashes", begin + 1, F.col("n") + F.least("shift", F.lit(0)))
-    sources = lines.select(F.col("doc_id").alias("source"), "hashes")
-    matches = later.join(sources, "source").select("doc_id", F.struct((begin - F.col("shift")).alias("at"), facing.alias("hashes")).alias("match"))
-    matches = matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
-
-    def compared(batches):
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                starts, ends, hashes, again = shortest_stretches(*hashed_lines(text.as_py()), min_words)
+                columns = [pa.repeat(doc_id, len(starts)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(hashes, mask=again)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "hash"])
+
+    stretches = stored(lines.mapInArrow(fingerprinted, "doc_id long, start int, end int, hash long"), "line-stretches")
+    first = stretches.where("hash is not null").groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = stretches.join(first.where("first < last"), "hash").where("doc_id > first").select("doc_id", "start", "end")
+    later = later.union(stretches.where("hash is null").select("doc_id", "start", "end"))
+    later = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+
+    def covered(batches):
         for batch in batches:
-            rows = zip(batch.column("hashes"), batch.column("words"), batch.column("matches"))
-            again = [repeated_lines(h.values.to_numpy(), w.values.to_numpy(), m, min_words) for h, w, m in rows]
+            again = [covered_lines(*(s.values.field(name).to_numpy() for name in ("start", "end"))) for s in batch.column("stretches")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(again, pa.list_(pa.bool_()))], ["_repeating_id", "_again"])
 
-    repeats = lines.select("doc_id", "hashes", "words").join(matches, "doc_id").mapInArrow(compared, "_repeating_id long, _again array<boolean>")
-    repeats = repeats.dropDuplicates(["_repeating_id"])
+    repeats = later.mapInArrow(covered, "_repeating_id long, _again array<boolean>")
     # The texts themselves never leave Spark here.
     split = F.regexp_extract_all(docs[text_col], F.lit(LINE), 0)
-    rest = F.array_join(F.filter(split, lambda _, i: ~F.get(repeats["_again"], i)), "")
+    rest = F.array_join(F.filter(split, lambda _, i: ~F.coalesce(F.get(repeats["_again"], i), F.lit(False))), "")
     joined = docs.join(repeats, docs[id_col] == repeats["_repeating_id"], "left")
     joined = joined.withColumn(text_col, F.when(repeats["_again"].isNull(), docs[text_col]).otherwise(rest))
     return joined.drop(repeats["_repeating_id"], repeats["_again"])
@@ -76,40 +66,34 @@ def hashed_lines(text: str) -> tuple[np.ndarray, list[int]]:
     """The hash and the number of words of every line."""
     lines = [line.strip() for line in re.findall(LINE, text)]
     hashes = np.fromiter((xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines), np.uint64, len(lines))
-    return hashes.view(np.int64), [line.count(" ") + 1 if line else 0 for line in lines]
-
-
-def select_lines(hashes: np.ndarray, words: list[int], min_words: int) -> list[int]:
-    """The line of the smallest hash, the last of equals, for each shortest stretch of lines
-    with `min_words` words."""
-    values, chosen = hashes.tolist(), []
-    end = total = 0
-    for start, own in enumerate(words):
-        while total < min_words and end < len(words):
-            total += words[end]
-            end += 1
-        if total < min_words:
-            break
-        least = min(values[start:end])
-        at = end - 1 - values[start:end][::-1].index(least)
-        if not chosen or chosen[-1] != at:
-            chosen.append(at)
-        total -= own
-    return sorted(set(chosen))
-
-
-def repeated_lines(hashes: np.ndarray, words: np.ndarray, matches: pa.ListScalar, min_words: int) -> np.ndarray:
-    """Which lines agree with one of the `matches` over `min_words` words or more.
-
-    A match has the position `at` of its first line and the `hashes` of the source's lines.
+    return hashes, [line.count(" ") + 1 if line else 0 for line in lines]
+
+
+def shortest_stretches(hashes: np.ndarray, words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end (exclusive) and hash of the stretches with `min_words` words that lose them
+    without their first or without their last line, and whether the text has the same stretch further up.
+
+    Whatever passage of `min_words` words contains a line, one of these stretches lies within the
+    passage and contains the line too.
     """
-    words_before = np.concatenate([[0], np.cumsum(words)])
-    repeated = np.zeros(len(hashes), bool)
-    for match in matches:
-        at, facing = match["at"].as_py(), match["hashes"].values.to_numpy()
-        same = np.concatenate([[False], hashes[at : at + len(facing)] == facing, [False]])
-        edges = np.flatnonzero(same[1:] != same[:-1]) + at
-        for start, end in edges.reshape(-1, 2):
-            if words_before[end] - words_before[start] >= min_words:
-                repeated[start:end] = True
-    return repeated
+    n = len(hashes)
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    starts = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    from_start = np.arange(n)[ends <= n] * (n + 1) + ends[ends <= n]
+    to_end = starts[starts >= 0] * (n + 1) + np.arange(1, n + 1)[starts >= 0]
+    starts, ends = np.divmod(np.union1d(from_start, to_end).astype(np.int64), n + 1)
+
+    # Sums of the lines' hashes times powers of BASE, shifted to the same power for every stretch.
+    powers, inverses = (np.cumprod(np.full(n + 1, x, np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    values = ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
+    again = np.ones(len(values), bool)
+    again[np.unique(values, return_index=True)[1]] = False
+    return starts, ends, values, again
+
+
+def covered_lines(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each line, up to the last of the `ends`, lies in one of the stretches."""
+    n = ends.max() + 1
+    return np.cumsum(np.bincount(starts, minlength=n) - np.bincount(ends, minlength=n))[:-1] > 0

@@ -88,6 +88,35 @@ def test_repeated_passages_go_where_they_occur_later(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_a_common_sentence_does_not_hide_the_passage_around_it(spark):
+    """Earlier documents have each sentence of the passage, but in other contexts."""
+    sentences = [line + "." for line in PASSAGE.replace("\n", " ").split(". ")[:-1]]
+    contexts = [" ".join(f"w{i}x{n}" for n in range(20)) + ". " for i in range(24)]
+    rows = [(i, context + sentences[i % 3]) for i, context in enumerate(contexts)]
+    rows += [(30, "One start. " + PASSAGE + "One end."), (31, "Other start. " + PASSAGE + "Other end.")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, rows), min_words=30).collect()}
+    assert got == dict(rows) | {31: "Other start. Other end."}
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"w{i}" for _ in range(rng.randrange(1, 6))) + ". " for i in range(4)]
+    docs = {i: [rng.choice(lines) for _ in range(rng.randrange(12))] for i in range(40)}
+    seen, expected = set(), {}
+    for i, text in docs.items():
+        gone = set()
+        for start, end in combinations(range(len(text) + 1), 2):
+            passage = "".join(text[start:end])
+            if len(passage.split()) >= 12:
+                if passage in seen:
+                    gone.update(range(start, end))
+                seen.add(passage)
+        expected[i] = "".join(line for at, line in enumerate(text) if at not in gone)
+    rows = [(i, "".join(text)) for i, text in docs.items()]
+    got = remove_repeated_lines(table(spark, rows), min_words=12).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+
+
 def test_fingerprints(spark):
     long = " ".join(family(3, 1))
     rows = [(1, long), (2, long.upper()), (3, "some other words " + long), (4, None), (5, "word"), (6, "日本語のテキスト"), (7, "x" * 100_000)]
