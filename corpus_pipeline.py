@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a table. All but the last keep the columns
 of `documents`; each table is written as Parquet and read again as the next stage's documents.
+The last takes its tokenizer from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm.length_buckets import pack_by_length
+from rentlens.llm.jobs import pack_by_tokens
 from rentlens.llm.near_duplicates import near_duplicate_groups
 from rentlens.llm.personal_data import find_personal_data, mask
 from rentlens.llm.repeated_lines import remove_repeated_lines
@@ -45,8 +46,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's place in a training batch of documents of similar length."""
-    return pack_by_length(docs)
+    """Each document's place in a training batch of documents with similar numbers of tokens."""
+    return pack_by_tokens(docs)
 
 
 STAGES = [

@@ -16,8 +16,9 @@ from rentlens.llm.length_buckets import pack_by_length
 from rentlens.llm.near_duplicates import near_duplicate_groups
 from rentlens.llm.personal_data import FORMATS, find_personal_data
 from rentlens.llm.repeated_lines import remove_repeated_lines
+from rentlens.llm.storage import stored
 from rentlens.llm.token_counts import count_tokens
-from rentlens.llm.token_files import read_token_files, write_token_files
+from rentlens.llm.token_files import count_ids, read_token_files, write_token_files
 from rentlens.llm.top_scores import top_scores
 from rentlens.llm.toxicity import score_toxicity
 from rentlens.session import shared_dir
@@ -86,8 +87,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's batch, in buckets of similar length."""
-    return pack_by_length(read_table(spark, tables_dir, "documents"))
+    """Every document's batch, in buckets of similar numbers of tokens."""
+    return pack_by_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def pack_by_tokens(docs: DataFrame) -> DataFrame:
+    """Place every document in a batch by its number of byte-level BPE tokens."""
+    return pack_by_length(stored(count_ids(docs, _tokenizer("byte_bpe_50k.json")), "token-counts"), "n_tokens")
 
 
 def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:

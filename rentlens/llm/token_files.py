@@ -72,6 +72,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return columns.mapInArrow(_documents, "doc_id long, start long, ids binary")
 
 
+def count_ids(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """How many ids the tokenizer gives each text, without an end: `doc_id` and `n_tokens`.
+
+    Returns one row per input row. A null text has none. Ids may be null or repeat; other columns are ignored.
+    """
+    tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(tokenizer).encode
+        for batch in batches:
+            counts = [len(encode(text.as_py())) // 4 for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    return texts.mapInArrow(counted, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long")
+
+
 def _row(part: int, run: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
     values = np.frombuffer(b"".join(ids), "<u4")
     data, block_starts = pack(values)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from rentlens.llm.byte_pairs import encode_texts
+from rentlens.llm.jobs import length_batches
 from rentlens.sources.tables import read_table
 
 
@@ -15,4 +21,16 @@ def test_stages_keep_the_columns_of_documents(spark, sf001):
         assert 0 < docs.count() <= before
         before = docs.count()
     assert docs.where("n_chars <> char_length(text)").count() == 0
-    assert corpus_pipeline.pack(spark, docs, sf001).count() == before
+    packed = corpus_pipeline.pack(spark, docs, sf001)
+    assert packed.count() == before
+    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    assert packed.select("doc_id", "n_tokens").exceptAll(tokens).count() == 0
+
+
+def test_batches_are_filled_by_tokens(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    packed = length_batches(spark, sf001).select("doc_id", "n_tokens")
+    assert packed.count() == docs.count() and packed.exceptAll(tokens).count() == 0
