@@ -1,10 +1,11 @@
 """Finding and masking personal data, and terms that give a person away.
 
-Addresses and numbers follow fixed formats. In addition, the words around them are weighed by
-information theory: a word that occurs with one and the same address again and again, and hardly
-anywhere else in the corpus, tells whose text this is. Such a word reveals a share of the
-information in the address, its pointwise mutual information with the address divided by the
-address's own information, and is masked too where that share reaches a threshold.
+Addresses and numbers follow fixed formats. In addition, the words of the texts that have them are
+weighed by information theory: a word that shares its texts with one and the same address again and
+again, and is in hardly any other text of the corpus, tells whose text this is. Such a word reveals
+a share of the information in the address, its pointwise mutual information with the address divided
+by the address's own information. Where that share reaches a threshold, the word is masked too,
+wherever it stands.
 
 Everything is built from column expressions.
 """
@@ -27,9 +28,9 @@ FORMATS = {
 #: What a text must contain for a format to be worth trying.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 SMALL_NUMBER = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-#: Characters on either side of a find in which words are weighed, and their shortest length.
-CONTEXT_CHARS, MIN_LETTERS = 100, 3
-_FOUND = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+#: Letters of the shortest words that are weighed.
+MIN_LETTERS = 3
+_FOUND = "array<struct<start:int,end:int,value:string>>"
 
 
 def find_personal_data(docs: DataFrame, min_disclosure: float = 0.8, min_contexts: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -37,17 +38,17 @@ def find_personal_data(docs: DataFrame, min_disclosure: float = 0.8, min_context
 
     A span has a `kind`, a `start` and an `end` (code points, the end exclusive); spans are in
     the order of kinds and then of starts. The kinds are email, ip (parts up to 255), card (16 to
-    19 digits with a valid Luhn check digit), phone (8 to 15 digits) and term. A term is a word
-    near a find of another kind that reveals at least the share `min_disclosure` of its
-    information and was seen with it in `min_contexts` different contexts; copies of a text are
-    one context.
+    19 digits with a valid Luhn check digit), phone (8 to 15 digits) and term. A term is a word that
+    reveals at least the share `min_disclosure` of the information in a find of another kind and
+    is with it in `min_contexts` different texts. All its occurrences outside of email addresses
+    are marked, also in texts without that find.
 
     Returns one row per input row. A null or empty text has no spans. Ids may be null or
     repeat; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     found = stored(_formats_found(texts), "personal-data")
-    terms = _revealing_terms(texts, found, min_disclosure, min_contexts)
+    terms = _term_spans(texts, _revealing_terms(texts, found, min_disclosure, min_contexts))
     joined = found.join(terms, found["row_key"] == terms["term_key"], "left")
     spans = [F.transform(kind, _span(kind)) for kind in FORMATS]
     return joined.select("doc_id", F.concat(*spans, F.coalesce("terms", F.array().cast(_SPANS))).alias("spans"))
@@ -61,28 +62,37 @@ def _span(kind: str):
 
 
 def _formats_found(texts: DataFrame) -> DataFrame:
-    """`doc_id`, `row_key` and for each kind what its format finds."""
+    """`doc_id`, `row_key`, for each kind what its format finds, and the `words` of texts with finds."""
     parts = {}
     for kind, pattern in FORMATS.items():
         likely = F.contains("text", F.lit(HINTS[kind]))
         parts[f"{kind}_values"] = F.when(likely, F.regexp_extract_all("text", F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
         parts[f"{kind}_between"] = F.when(likely & F.col("text").rlike(pattern), F.split("text", pattern, -1))
-    split = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), *(column.alias(name) for name, column in parts.items()))
-    return split.select("doc_id", "row_key", *(F.filter(located(f"{kind}_values", f"{kind}_between"), _VALID[kind]).alias(kind) for kind in FORMATS))
+    keys = F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key")
+    split = texts.select("doc_id", "text", *keys, *(column.alias(name) for name, column in parts.items()))
+    found = split.select("doc_id", "text", "row_key", "text_key", *(F.filter(located(f"{kind}_values", f"{kind}_between"), _VALID[kind]).alias(kind) for kind in FORMATS))
+    return found.withColumn("words", F.when(F.size(F.concat(*FORMATS)) > 0, _terms())).drop("text")
+
+
+def _words() -> Column:
+    """The different words of `text` outside of email addresses, as they are written."""
+    rest = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", FORMATS["email"], " ")).otherwise(F.col("text"))
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(rf"\p{{L}}{{{MIN_LETTERS},}}"), 0))
+
+
+def _terms() -> Column:
+    return F.array_distinct(F.transform(_words(), F.lower))
 
 
 def located(values: str, between: str) -> Column:
     """Where the matches in column `values` are, given the texts between them in `between`."""
-    texts = F.transform(values, lambda value, i: F.struct(
-        value.alias("value"), F.get(between, i).alias("before"), F.get(between, i + 1).alias("after")
-    ))
+    texts = F.transform(values, lambda value, i: F.struct(value.alias("value"), F.get(between, i).alias("before")))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
 
     def add(state: Column, text: Column) -> Column:
         start = state["at"] + F.char_length(text["before"])
         end = start + F.char_length(text["value"])
-        near = (F.right(text["before"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(text["after"], F.lit(CONTEXT_CHARS)).alias("after"))
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), text["value"].alias("value"), *near)).cast(_FOUND)
+        one = F.array(F.struct(start.alias("start"), end.alias("end"), text["value"].alias("value"))).cast(_FOUND)
         return F.struct(end.alias("at"), F.concat(state["found"], one).alias("found"))
 
     return F.aggregate(texts, nothing, add, lambda state: state["found"])
@@ -101,45 +111,37 @@ _VALID = {
 
 
 def _revealing_terms(texts: DataFrame, found: DataFrame, min_disclosure: float, min_contexts: int) -> DataFrame:
-    """`term_key` (a row key) and `terms`, the spans of its words that give an address away."""
-    finds = F.explode(F.concat(*FORMATS)).alias("find")
-    near = found.select("row_key", finds).select(
-        "row_key",
-        F.lower("find.value").alias("entity"),
-        F.xxhash64("find.before", "find.after").alias("context"),
-        (F.col("find.start") - F.char_length("find.before")).alias("before_at"),
-        F.col("find.end").alias("after_at"),
-        "find.before",
-        "find.after",
-    )
-    # Only what was seen in several contexts can have words that come back with it.
-    known = near.groupBy("entity").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= min_contexts)
-    near = near.join(known.select("entity"), "entity")
-    # A word that the window cuts off is left out.
-    words = {"before": rf"(?<=\P{{L}})\p{{L}}{{{MIN_LETTERS},}}", "after": rf"\p{{L}}{{{MIN_LETTERS},}}+(?=\P{{L}})"}
-    for side, pattern in words.items():
-        near = near.withColumns({f"{side}_values": F.regexp_extract_all(side, F.lit(pattern), 0), f"{side}_between": F.split(side, pattern, -1)})
-    sides = [F.transform(located(f"{s}_values", f"{s}_between"), _placed(f"{s}_at")) for s in words]
-    near = stored(near.select("row_key", "entity", "context", F.explode(F.concat(*sides)).alias("word")).select("row_key", "entity", "context", "word.*"), "words-near-personal-data")
-
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("together"))
+    """Each `term` that gives an address away."""
+    values = F.array_distinct(F.transform(F.concat(*FORMATS), lambda find: F.lower(find["value"])))
+    finds = found.select("text_key", F.explode(values).alias("entity")).groupBy("entity", "text_key").agg(F.count("entity").alias("copies"))
+    # Only what is in several texts can have words that come back with it.
+    known = finds.groupBy("entity").agg(F.count("text_key").alias("contexts"), F.sum("copies").alias("entity_uses"))
+    finds = finds.join(known.where(F.col("contexts") >= min_contexts).drop("contexts"), "entity")
+    words = found.where(F.size("words") > 0).select("text_key", "words").dropDuplicates(["text_key"])
+    pairs = finds.join(words, "text_key").select("entity", "entity_uses", "copies", F.explode("words").alias("term"))
+    pairs = pairs.groupBy("entity", "entity_uses", "term").agg(F.count("term").alias("contexts"), F.sum("copies").alias("together"))
     pairs = pairs.where(F.col("contexts") >= min_contexts)
-    all_words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{MIN_LETTERS},}}"), 0))).alias("term")
-    uses = texts.select(all_words).groupBy("term").agg(F.count("term").alias("uses"))
-    entities = near.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_uses"))
+
+    uses = texts.select(F.explode(_terms()).alias("term")).groupBy("term").agg(F.count("term").alias("uses"))
     n = float(max(texts.count(), 2))
     information = F.log(F.lit(n) / F.col("entity_uses"))
     mutual = F.log(F.lit(n) * F.col("together") / (F.col("uses") * F.col("entity_uses")))
-    revealing = pairs.join(uses, "term").join(entities, "entity").where(mutual >= min_disclosure * information)
-    spans = near.join(revealing.select("entity", "term"), ["entity", "term"])
-    span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    return spans.groupBy(F.col("row_key").alias("term_key")).agg(F.sort_array(F.collect_set(span)).cast(_SPANS).alias("terms"))
-
-
-def _placed(offset: str):
-    return lambda word: F.struct(
-        F.lower(word["value"]).alias("term"), (word["start"] + F.col(offset)).alias("start"), (word["end"] + F.col(offset)).alias("end")
-    )
+    # What is in every text has no information to give away.
+    revealing = pairs.join(uses, "term").where((information > 0) & (mutual >= min_disclosure * information))
+    return stored(revealing.select("term").distinct(), "revealing-terms")
+
+
+def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """`term_key` (a row key) and `terms`, the spans of all revealing terms in that row's text."""
+    key = F.xxhash64("doc_id", "text").alias("term_key")
+    words = texts.select(key, F.explode(_words()).alias("word")).withColumn("term", F.lower("word")).join(revealing, "term")
+    words = stored(words.groupBy("term_key").agg(F.array_join(F.collect_set("word"), "|").alias("words")), "revealing-words")
+    # Email addresses are matched as a whole, so that no word is found inside them.
+    pattern = F.concat(F.lit(FORMATS["email"] + r"|(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
+    marked = texts.select(key, "text").join(words, "term_key").select("term_key", F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"), F.split("text", pattern, -1).alias("between"))
+    terms = F.filter(located("values", "between"), lambda found: ~F.contains(found["value"], F.lit("@")))
+    spans = F.transform(terms, _span("term")).cast(_SPANS)
+    return marked.select("term_key", spans.alias("terms")).dropDuplicates(["term_key"])
 
 
 def mask(text: Column | str, spans: Column | str) -> Column:

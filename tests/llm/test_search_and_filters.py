@@ -94,3 +94,14 @@ def test_revealing_terms_are_found_and_masked(spark):
     assert masked[0] == "note aaaa from [TERM] at [EMAIL], thanks"
     assert masked[10] == rows[5][1]
     assert find_personal_data(docs.where("false")).count() == 0
+
+
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    # A made-up name far from its made-up address, which stands in a footer that is always the same.
+    far = "and so on " * 30
+    rows = [(i, f"Zanzibo {'abcdefghij'[i] * 4} {far}write to zanz@example.org") for i in range(5)]
+    rows += [(i, f"{far}write to someone at work") for i in range(10, 400)] + [(500, "ask ZANZIBO, not Zanzibos")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r[0]: r[1] for r in docs.join(find_personal_data(docs), "doc_id").select("doc_id", mask("text", "spans")).collect()}
+    expected = {i: text.replace("Zanzibo ", "[TERM] ").replace("zanz@example.org", "[EMAIL]") for i, text in rows}
+    assert masked == expected | {500: "ask [TERM], not Zanzibos"}
