@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.byte_pairs import decode_texts, encode_texts
+from rentlens.llm.collocations import find_collocations
+from rentlens.llm.filter_audit import filter_interactions, quality_failures
 from rentlens.llm.length_buckets import pack_by_length
+from rentlens.llm.license_scan import scan_licenses
 from rentlens.llm.near_duplicates import near_duplicate_groups
 from rentlens.llm.personal_data import FORMATS, find_personal_data
 from rentlens.llm.repeated_lines import remove_repeated_lines
@@ -101,5 +104,31 @@ def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_scores(read_table(spark, tables_dir, "embeddings"), is_query="vec_id % 50 = 0")
 
 
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or has a notice of, and where the names stand."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("named", "noticed")), ",").alias("labels"),
+        "score",
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two thousand strongest collocations of every language."""
+    return find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every language, in all orders."""
+    failures = quality_failures(read_table(spark, tables_dir, "documents"))
+    return filter_interactions(failures, read_table(spark, tables_dir, "labels"))
+
+
 def _tokenizer(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
