@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.plans.batch import read_published_reports
+from rentlens.plans.batch import read_newest_reports, read_published_reports
 from rentlens.plans.exports import export_records, publish_export_reports, read_malformed, store_records
 from rentlens.session import job_dir
+from rentlens.sources.sinks import publish_versions
 from rentlens.sources.tables import read_listings, read_table
 
 
@@ -37,9 +38,11 @@ def csv_listing_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def csv_file_reports(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """The report job on listing CSV files with a header: publish the twelve reports, read them back long.
 
-    Each file is read by one task, since a quoted field may hold line breaks.
+    `csv_path` is one file or a folder of them; each is read by one task, since a quoted field may hold line
+    breaks. Every report gets a folder of its name in `out_dir`. A later run adds a new version there, which
+    readers then take, so a report can be read at any moment; nothing else in `out_dir` changes.
     """
     out_dir = out_dir or job_dir(spark, "csv-file-reports", csv_path)
     records = read_listings(spark, csv_path, inferSchema=False, multiLine=True, escape='"')
-    publish_export_reports(records, out_dir)
-    return read_published_reports(spark, out_dir)
+    publish_export_reports(records, out_dir, publish_versions)
+    return read_newest_reports(spark, out_dir)

@@ -15,7 +15,7 @@ from rentlens.operators.aggregates import listing_summary
 from rentlens.operators.cleaning import clean_listings
 from rentlens.operators.shaping import stack_reports
 from rentlens.plans.reports import REPORTS, REPORTS_BY_NAME, TOP_K, all_reports_from_summary, build_report
-from rentlens.sources.sinks import read_reports, write_reports
+from rentlens.sources.sinks import read_reports, read_versions, write_reports
 
 
 def compute_reports(listings: DataFrame, k: int = TOP_K) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -59,3 +59,8 @@ def read_published_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """The twelve published reports read back and stacked in long form."""
     schemas = {spec.name: spec.schema for spec in REPORTS}
     return reports_long(read_reports(spark, out_dir, list(schemas), schemas=schemas))
+
+
+def read_newest_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of each of the twelve reports, stacked in long form. Works while a job publishes."""
+    return reports_long(read_versions(spark, out_dir, {spec.name: spec.schema for spec in REPORTS}))

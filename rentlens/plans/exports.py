@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +46,11 @@ def read_well_formed(spark: SparkSession, out_dir: str) -> DataFrame:
     return parse_records(stored.withColumn("is_header", F.lit(False)), EXPORT_SCHEMA)
 
 
-def publish_export_reports(records: DataFrame, out_dir: str) -> dict[str, str]:
-    """Clean export records and publish the twelve reports below `out_dir`."""
+def publish_export_reports(records: DataFrame, out_dir: str, publish: Callable[[dict, str], dict] = write_reports) -> dict[str, str]:
+    """Clean export records and publish the twelve reports below `out_dir`, by `publish`."""
     reports, summary = compute_reports(clean_export_records(records))
     try:
         summary.count()  # fill the cache once before the report writes run side by side
-        return write_reports(reports, out_dir)
+        return publish(reports, out_dir)
     finally:
         summary.unpersist()

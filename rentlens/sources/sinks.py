@@ -3,13 +3,21 @@
 Each report is written under its own name below a base folder. A rerun replaces that
 name's output whole (Spark's overwrite of exactly ``base/<name>``) and touches nothing
 else, so the base folder may also hold the input or other jobs' outputs.
+
+Where readers must find a report at any moment, it is published in versions instead: every
+run adds a folder ``base/<name>/version=<n>-<run>`` and removes nothing, and readers take the newest
+one. Older versions are no longer read once no reader uses them; a retention rule of the
+storage may delete them.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -73,3 +81,44 @@ def read_reports(
             reader = reader.schema(schemas[name])
         out[name] = reader.load(report_path(base_path, name))
     return out
+
+
+def newest_version(spark: SparkSession, base_path: str, name: str) -> str | None:
+    """The newest whole version of report `name`, or None before the first.
+
+    A version is one file, which appears at once when it is whole.
+    """
+    try:
+        files = spark.read.schema("version string").option("recursiveFileLookup", True).parquet(report_path(base_path, name)).inputFiles()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    versions = (re.search(r"/version=([0-9]{8}-[0-9a-f]+)/[^/]+$", file) for file in files)
+    return max((found[1] for found in versions if found), default=None)
+
+
+def publish_version(df: DataFrame, base_path: str, name: str) -> str:
+    """Add a version of one report, which replaces the one before it for readers; returns its path."""
+    newest = newest_version(df.sparkSession, base_path, name)
+    number = int(newest.split("-")[0]) + 1 if newest else 1
+    path = f"{report_path(base_path, name)}/version={number:08d}-{uuid.uuid4().hex[:12]}"
+    df.coalesce(1).write.parquet(path)
+    return path
+
+
+def publish_versions(reports: Mapping[str, DataFrame], base_path: str, parallelism: int = 8) -> dict[str, str]:
+    """Add a version of every report, up to `parallelism` at once; returns name -> path."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(reports, pool.map(lambda name: publish_version(reports[name], base_path, name), reports)))
+
+
+def read_versions(spark: SparkSession, base_path: str, schemas: Mapping[str, T.StructType]) -> dict[str, DataFrame]:
+    """The newest version of every published report in `schemas`, name -> DataFrame."""
+    out = {}
+    for name, schema in schemas.items():
+        newest = newest_version(spark, base_path, name)
+        if newest is None:
+            raise FileNotFoundError(f"no report {name} below {base_path}")
+        out[name] = spark.read.schema(schema).parquet(f"{report_path(base_path, name)}/version={newest}")
+    return out

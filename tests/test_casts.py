@@ -54,3 +54,27 @@ def test_lenient_int_matches_rule(spark, ansi, values):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert [got[i] for i in range(len(values))] == [expected(v) for v in values]
+
+
+LONG_NUMBERS = {
+    "0." + "0" * 30 + "1e31": 1,
+    "-0." + "0" * 30 + "19e32": -19,
+    "1." + "9" * 40: 1,
+    "1." + "9" * 40 + "e2": 199,
+    "-1." + "9" * 40: -1,
+    "0" * 40 + "12.5": 12,
+    "125" + "0" * 30 + "e-31": 12,
+    "0." + "0" * 40: 0,
+    "0." + "9" * 40: 0,
+    "2147483647." + "9" * 30: 2147483647,
+    "2147483648." + "0" * 30: None,
+    "9" * 40: None,
+    "1e" + "0" * 30 + "3": 1000,
+    "12" * 20 + "x": None,
+}
+
+
+def test_long_numbers_are_truncated_after_their_exponent(spark):
+    df = spark.createDataFrame([(s,) for s in LONG_NUMBERS], "s string")
+    got = {r["s"]: r["v"] for r in df.select("s", lenient_int("s", T.StringType()).alias("v")).collect()}
+    assert got == LONG_NUMBERS == {s: expected(s) for s in LONG_NUMBERS}

@@ -9,6 +9,7 @@ import pytest
 from rentlens.__main__ import available_jobs, main
 from rentlens.jobs import quality, reports
 from rentlens.plans.reports import REPORTS
+from rentlens.sources.sinks import read_versions
 from tests.test_operators import EDGE_CSV, EXPECTED
 
 
@@ -28,8 +29,9 @@ def test_main_writes_result(spark, sf001, scratch_dir):
 def test_csv_file_in_and_twelve_named_reports_out(spark, scratch_dir):
     out = os.path.join(scratch_dir, "reports")
     main(["csv_file_reports", EDGE_CSV, "--publish", out])
+    newest = read_versions(spark, out, {spec.name: spec.schema for spec in REPORTS})
     for spec in REPORTS:
-        got = [tuple(r) for r in spark.read.parquet(os.path.join(out, spec.name)).collect()]
+        got = [tuple(r) for r in newest[spec.name].collect()]
         assert sorted(got, key=str) == sorted(EXPECTED[spec.name], key=str), spec.name
 
 

@@ -5,16 +5,21 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.jobs import exports
 from rentlens.operators.csv_records import assemble_records, field_count, parse_records
 from rentlens.plans.batch import compute_reports, reports_long
 from rentlens.plans.exports import export_records, read_well_formed
 from rentlens.operators.cleaning import clean_export_records
+from rentlens.sources.sinks import publish_versions, read_versions
 from rentlens.sources.tables import EXPORT_SCHEMA, read_listing_export
 
 
@@ -135,3 +140,56 @@ def test_long_quoted_field_is_counted(spark):
     records = assemble_records(df)
     counts = sorted((r["first_line_no"], r["n"]) for r in records.select("first_line_no", field_count(F.col("record")).alias("n")).collect())
     assert counts == [(1, 3), (2, 3), (3, 2)]
+
+
+def test_reports_stay_readable_while_a_later_run_replaces_them(spark, scratch_dir):
+    out = f"{scratch_dir}/reports"
+    (Path(out) / "notes").mkdir(parents=True)
+    (Path(out) / "notes" / "kept.txt").write_text("kept")
+    names = ["a", "b"]
+    schema = T.StructType([T.StructField("run", T.LongType())])
+
+    def publish(run: int):
+        rows = spark.range(run * 50).select(F.lit(run).cast("long").alias("run"))
+        return publish_versions(dict.fromkeys(names, rows), out)
+
+    publish(1)
+    done, seen = Event(), []
+
+    def read_again_and_again():
+        while not done.is_set() or len(seen) < 3:
+            for report in read_versions(spark, out, dict.fromkeys(names, schema)).values():
+                seen.append(sorted({row["run"] for row in report.collect()}, key=int))
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read_again_and_again)
+        for run in (2, 3, 4):
+            publish(run)
+        done.set()
+        reader.result(timeout=120)
+    assert {1, 2, 3, 4} >= {run for runs in seen for run in runs} and all(len(runs) == 1 for runs in seen)
+
+    # A run that stops part-way leaves the newest whole version in place.
+    stopped = spark.range(10, numPartitions=1).select(F.when(F.col("id") < 9, F.lit(5)).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("run"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_versions({"a": stopped}, out)
+    newest = read_versions(spark, out, dict.fromkeys(names, schema))
+    assert {name: report.count() for name, report in newest.items()} == {"a": 200, "b": 200}
+    # An empty report replaces the one before it, too.
+    publish_versions({"a": newest["a"].limit(0)}, out)
+    assert read_versions(spark, out, {"a": schema})["a"].count() == 0
+    assert (Path(out) / "notes" / "kept.txt").read_text() == "kept"
+
+
+def test_csv_file_reports_follow_the_newest_run(spark, scratch_dir):
+    header = ",".join(EXPORT_SCHEMA.names)
+    # Made-up export records, two files with one state each.
+    record = "{n},u,bay / x,r,{price},house,900,2,1.5,1,0,0,0,0,0,in unit,garage,i,\"a, \"\"b\"\"\nc\",1,2,{state}"
+    for n, state in enumerate(["ca", "ny"]):
+        Path(f"{scratch_dir}/in").mkdir(exist_ok=True)
+        Path(f"{scratch_dir}/in/{state}.csv").write_text(f"{header}\n{record.format(n=n, price=1000 + n, state=state)}\n")
+    exports.csv_file_reports(spark, f"{scratch_dir}/in/ny.csv", f"{scratch_dir}/out")
+    both = exports.csv_file_reports(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    means = {row["category"]: row["value"] for row in both.where("report = 'cheapest_states'").collect()}
+    assert means == {"ca": 1000.0, "ny": 1001.0}
+    assert [row["value"] for row in both.where("report = 'cheapest_regions'").collect()] == [1000.5]
