@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from rentlens.jobs import analytics, exports, quality, reports
+from rentlens.jobs import analytics, exports, market, quality, reports
 
-JOB_MODULES = (reports, analytics, quality, exports)
+JOB_MODULES = (reports, analytics, quality, exports, market)
 
 
 def available_jobs() -> dict:
