@@ -4,9 +4,9 @@ The crawl arrives in batches, one per UTC calendar day of ``scraped_at``. Betwee
 the job keeps three small tables in its state folder:
 
 * ``partials``: the additive (state, region_first) summary of each processed day,
-  partitioned by day and overwritten per day, so recomputing a day replaces it;
-* ``commits``: the raw rows each committed day had, appended only after that day's
-  partial is written; a day counts only once it is in the commit log;
+  partitioned by run and day;
+* ``commits``: the raw rows each committed day had and the run whose partial counts, appended
+  only after that partial is written; a day counts only once it is in the commit log;
 * ``published``: the days whose reports are published, with the raw rows up to that day.
 
 A run scans the pending days of the input once, writes their partials and commits them.
@@ -15,15 +15,17 @@ days in one job, and the reports as they stand now under their own names. Both c
 the partials, which are as small as days times regions, so the crawl is not read again.
 
 A day is pending until it is committed, and again when the input has more rows of it than
-its last commit; its new partial then replaces the old one, and the reports of that day
-and all later ones are published anew. A run that stops before its commit leaves no trace
-in the reports; the next run recomputes the same days and replaces their partials, so
-nothing is lost or counted twice. A run that stops before it has published is caught up
+its last commit; the new run's partial then counts instead of the old one, and the reports of
+that day and all later ones are published anew. A run that stops before its commit leaves no
+trace in the reports; the next run recomputes the same days, so nothing is lost or counted
+twice. The twelve reports' own names show the last committed day. Partials that no commit
+names are never read; a retention rule of the storage may delete them. A run that stops before it has published is caught up
 by the next. ``max_batches`` bounds how many days one run takes on.
 """
 
 from __future__ import annotations
 
+import uuid
 from itertools import accumulate
 
 from pyspark import StorageLevel
@@ -39,8 +41,8 @@ from rentlens.operators.shaping import stack_reports
 from rentlens.plans.reports import REPORTS, all_reports_from_summary, report_from_summary
 from rentlens.sources.sinks import write_reports
 
-DAYS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()), T.StructField("logged_at", T.TimestampType())])
-PARTIALS_SCHEMA = "state string, region_first string, " + ", ".join(f"{c} long" for c in SUMMARY_COLUMNS) + ", day date"
+DAYS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()), T.StructField("run", T.StringType()), T.StructField("logged_at", T.TimestampType())])
+PARTIALS_SCHEMA = "state string, region_first string, " + ", ".join(f"{c} long" for c in SUMMARY_COLUMNS) + ", run string, day date"
 
 
 def utc_day(ts: str = "scraped_at"):
@@ -49,24 +51,24 @@ def utc_day(ts: str = "scraped_at"):
 
 
 def _logged_days(spark: SparkSession, path: str) -> DataFrame:
-    """The days in the log at `path`, each with its highest row count."""
+    """The days in the log at `path`, each with its highest row count and the run that logged it."""
     try:
         log = spark.read.schema(DAYS_SCHEMA).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         log = spark.createDataFrame([], DAYS_SCHEMA)
-    return log.groupBy("day").agg(F.max("n_rows").alias("n_rows"))
+    return log.groupBy("day").agg(F.max("n_rows").alias("n_rows"), F.max_by("run", "n_rows").alias("run"))
 
 
-def _log_days(spark: SparkSession, path: str, days: dict) -> None:
+def _log_days(spark: SparkSession, path: str, days: dict, run: str | None = None) -> None:
     """Append `days` and their row counts to the log at `path` in one file."""
-    rows = spark.createDataFrame(list(days.items()), "day date, n_rows long").withColumn("logged_at", F.current_timestamp())
+    rows = spark.createDataFrame(list(days.items()), "day date, n_rows long").withColumn("run", F.lit(run).cast("string")).withColumn("logged_at", F.current_timestamp())
     rows.coalesce(1).write.mode("append").parquet(path)
 
 
 def committed_days(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The days whose partial summary counts, with the raw rows they had."""
+    """The days that count, with the raw rows they had and the run that has their partial summary."""
     return _logged_days(spark, f"{state_dir}/commits")
 
 
@@ -82,29 +84,22 @@ def pending_batches(raw: DataFrame, state_dir: str, max_batches: int | None = No
     return dated.where(F.col("day").isin(list(days))), days
 
 
-def write_partials(batch: DataFrame, state_dir: str) -> None:
-    """Write the per-day summaries of `batch`, replacing those days' earlier partials."""
-    partial = clean_listings(batch).groupBy("day", "state", REGION_KEY).agg(*summary_aggregates())
-    (
-        partial.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{state_dir}/partials")
-    )
-
+def write_pending_partials(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> tuple[str, dict]:
+    """Write partials of pending days without committing them (the first half of a run).
 
-def write_pending_partials(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> dict:
-    """Write partials of pending days without committing them (the first half of a run)."""
+    Returns the run's name and the row counts of its days.
+    """
+    run = uuid.uuid4().hex
     batch, days = pending_batches(raw, state_dir, max_batches)
     if days:
-        write_partials(batch, state_dir)
-    return days
+        partial = clean_listings(batch).groupBy("day", "state", REGION_KEY).agg(*summary_aggregates())
+        partial.hint("rebalance", "day").write.partitionBy("day").parquet(f"{state_dir}/partials/run={run}")
+    return run, days
 
 
-def commit_days(spark: SparkSession, state_dir: str, days: dict) -> None:
-    """Commit `days` with their row counts; their partials count from now on."""
-    _log_days(spark, f"{state_dir}/commits", days)
+def commit_days(spark: SparkSession, state_dir: str, run: str, days: dict) -> None:
+    """Commit `days` with their row counts; the partials of `run` count for them from now on."""
+    _log_days(spark, f"{state_dir}/commits", days, run)
 
 
 def refresh_reports(raw: DataFrame, state_dir: str, out_dir: str, max_batches: int | None = None) -> list:
@@ -113,9 +108,9 @@ def refresh_reports(raw: DataFrame, state_dir: str, out_dir: str, max_batches: i
     Returns the days committed by this run, in order.
     """
     spark = raw.sparkSession
-    days = write_pending_partials(raw, state_dir, max_batches)
+    run, days = write_pending_partials(raw, state_dir, max_batches)
     if days:
-        commit_days(spark, state_dir, days)
+        commit_days(spark, state_dir, run, days)
     publish_each_day(spark, state_dir, out_dir)
     publish_committed(spark, state_dir, out_dir)
     return list(days)
@@ -129,7 +124,7 @@ def committed_partials(spark: SparkSession, state_dir: str) -> DataFrame:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], PARTIALS_SCHEMA)
-    return partials.join(committed_days(spark, state_dir).select("day"), on="day", how="left_semi")
+    return partials.join(committed_days(spark, state_dir), on=["day", "run"], how="left_semi").drop("run")
 
 
 def publish_committed(spark: SparkSession, state_dir: str, out_dir: str) -> dict[str, str]:

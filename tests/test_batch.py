@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentlens.jobs import reports as jobs
 from rentlens.operators.cleaning import clean_listings
 from rentlens.plans.batch import compute_reports, publish_listing_reports, read_published_reports, reports_long
-from rentlens.plans.incremental import committed_days, refresh_reports, utc_day, write_pending_partials
+from rentlens.plans.incremental import committed_days, publish_committed, refresh_reports, utc_day, write_pending_partials
 from rentlens.plans.reports import REPORT_NAMES, REPORTS
 from rentlens.plans.storage import read_by_state, write_by_state
 from rentlens.sources.sinks import write_report
@@ -72,7 +72,7 @@ def test_incremental_prefixes_and_restart(spark, sf001, scratch_dir):
     prefix = raw.where(day.isin(first))
     assert _long(read_published_reports(spark, out)) == _expected_long(prefix)
     # A run that stops after writing partials but before committing them counts nothing.
-    stopped = list(write_pending_partials(raw, state, max_batches=15))
+    stopped = list(write_pending_partials(raw, state, max_batches=15)[1])
     refresh_reports(raw, state, out, max_batches=0)
     assert _long(read_published_reports(spark, out)) == _expected_long(prefix)
     assert [r["day"] for r in committed_days(spark, state).orderBy("day").collect()] == first
@@ -92,6 +92,10 @@ def test_rows_that_arrive_later_for_a_committed_day_count(spark, sf001, scratch_
     half = raw.where("id % 2 = 0")
     refresh_reports(half, state, out)
     assert _long(read_published_reports(spark, out)) == _expected_long(half)
+    # A run that stops before its commit changes nothing, although it saw more rows of these days.
+    write_pending_partials(raw, state)
+    publish_committed(spark, state, out)
+    assert _long(read_published_reports(spark, out)) == _expected_long(half)
     days = refresh_reports(raw, state, out)
     assert days
     assert _long(read_published_reports(spark, out)) == _expected_long(raw)
