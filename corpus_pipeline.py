@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.jobs import pack_by_tokens
 from rentlens.llm.near_duplicates import near_duplicate_groups
-from rentlens.llm.personal_data import find_personal_data, mask
+from rentlens.llm.personal_data import mask_personal_data as mask_personal_data_in
 from rentlens.llm.repeated_lines import remove_repeated_lines
 from rentlens.llm.storage import stored
 from rentlens.llm.toxicity import score_toxicity
@@ -40,9 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with personal data, and terms that give it away, replaced by their kinds."""
-    spans = find_personal_data(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    found = docs.join(spans.dropDuplicates(["_id"]), docs["doc_id"] == spans["_id"], "left")
-    return _measured(found.withColumn("text", mask("text", F.coalesce("_spans", F.array())))).select(*docs.columns)
+    return _measured(mask_personal_data_in(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,15 +22,18 @@ from rentlens.llm.storage import stored
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: What a text must contain for a format to be worth trying.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 SMALL_NUMBER = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-#: Letters of the shortest words that are weighed.
-MIN_LETTERS = 3
-_FOUND = "array<struct<start:int,end:int,value:string>>"
+#: Words that are weighed: letters only, and not too short.
+WORD = r"\p{L}{3,}+"
+#: Stands before and after every match while a text is split. No format allows it, nor what replaces it in texts.
+MARK, NO_MARK = "\x01", "\x02"
+#: Matches whose places are added up together.
+BLOCK = 256
 
 
 def find_personal_data(docs: DataFrame, min_disclosure: float = 0.8, min_contexts: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,56 +49,105 @@ def find_personal_data(docs: DataFrame, min_disclosure: float = 0.8, min_context
     Returns one row per input row. A null or empty text has no spans. Ids may be null or
     repeat; other columns are ignored.
     """
+    return _found_spans(docs, min_disclosure, min_contexts, id_col, text_col).select("doc_id", "spans")
+
+
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with the personal data that `find_personal_data` finds in each text masked there.
+
+    Every row gets the marks of its own text, also if ids are null or repeat. A null text stays null.
+    """
+    spans = _found_spans(docs, id_col=id_col, text_col=text_col).where(F.size("spans") > 0).dropDuplicates(["row_key"])
+    joined = docs.join(spans, _row_key(docs[id_col], F.coalesce(docs[text_col], F.lit(""))) == spans["row_key"], "left")
+    masked = F.when(spans["spans"].isNull(), docs[text_col]).otherwise(mask(docs[text_col], spans["spans"]))
+    return joined.select(*(masked.alias(c) if c == text_col else docs[c] for c in docs.columns))
+
+
+def _found_spans(docs: DataFrame, min_disclosure: float = 0.8, min_contexts: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`doc_id`, `row_key` (of id and text) and `spans`."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = texts.withColumn("row_key", _row_key(F.col("doc_id"), F.col("text")))
     found = stored(_formats_found(texts), "personal-data")
     terms = _term_spans(texts, _revealing_terms(texts, found, min_disclosure, min_contexts))
-    joined = found.join(terms, found["row_key"] == terms["term_key"], "left")
+    joined = found.join(terms, "row_key", "left")
     spans = [F.transform(kind, _span(kind)) for kind in FORMATS]
-    return joined.select("doc_id", F.concat(*spans, F.coalesce("terms", F.array().cast(_SPANS))).alias("spans"))
+    return joined.select("doc_id", "row_key", F.concat(*spans, F.coalesce("terms", F.array().cast(_SPANS))).alias("spans"))
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _row_key(doc_id: Column, text: Column) -> Column:
+    return F.xxhash64(doc_id, text)
+
+
 def _span(kind: str):
     return lambda found: F.struct(F.lit(kind).alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
 
 
 def _formats_found(texts: DataFrame) -> DataFrame:
     """`doc_id`, `row_key`, for each kind what its format finds, and the `words` of texts with finds."""
-    parts = {}
-    for kind, pattern in FORMATS.items():
-        likely = F.contains("text", F.lit(HINTS[kind]))
-        parts[f"{kind}_values"] = F.when(likely, F.regexp_extract_all("text", F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
-        parts[f"{kind}_between"] = F.when(likely & F.col("text").rlike(pattern), F.split("text", pattern, -1))
-    keys = F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key")
-    split = texts.select("doc_id", "text", *keys, *(column.alias(name) for name, column in parts.items()))
-    found = split.select("doc_id", "text", "row_key", "text_key", *(F.filter(located(f"{kind}_values", f"{kind}_between"), _VALID[kind]).alias(kind) for kind in FORMATS))
+    parts = {kind: F.when(F.contains("text", F.lit(HINTS[kind])), split_at(pattern)) for kind, pattern in FORMATS.items()}
+    found = with_places(texts.withColumn("text_key", F.xxhash64("text")), parts)
+    found = found.select("doc_id", "text", "row_key", "text_key", *(F.filter(kind, _VALID[kind]).alias(kind) for kind in FORMATS))
     return found.withColumn("words", F.when(F.size(F.concat(*FORMATS)) > 0, _terms())).drop("text")
 
 
-def _words() -> Column:
-    """The different words of `text` outside of email addresses, as they are written."""
+def _terms() -> Column:
+    """The different words of `text` outside of email addresses, lower-cased."""
     rest = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", FORMATS["email"], " ")).otherwise(F.col("text"))
-    return F.array_distinct(F.regexp_extract_all(rest, F.lit(rf"\p{{L}}{{{MIN_LETTERS},}}"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(WORD), 0))
 
 
-def _terms() -> Column:
-    return F.array_distinct(F.transform(_words(), F.lower))
+def split_at(pattern: str) -> Column:
+    """`text` in pieces: what is before the first match of `pattern`, the match, what is before the next, and so on."""
+    return F.split(F.regexp_replace(F.replace("text", F.lit(MARK), F.lit(NO_MARK)), pattern, f"{MARK}$0{MARK}"), MARK, -1)
+
 
+def with_places(df: DataFrame, parts: dict[str, Column]) -> DataFrame:
+    """`df` with a column for each of the `parts` (from `split_at`): the matches with `start`, `end` and `value`.
+
+    Lengths are added up within blocks of matches and then over the blocks, so the time grows with the
+    number of matches.
+    """
+    # Each step is a column of its own, since the next one looks at it several times.
+    df = df.withColumns(parts)
+    for step in (_pairs, _blocks, _places):
+        df = df.withColumns({name: step(name) for name in parts})
+    return df
+
+
+def _pairs(parts: str) -> Column:
+    """Every match with the length of what is before it."""
+    before, values = F.filter(parts, lambda _, i: i % 2 == 0), F.filter(parts, lambda _, i: i % 2 == 1)
+    pairs = F.zip_with(before, values, lambda skipped, value: F.struct(F.char_length(skipped).alias("skipped"), value.alias("value")))
+    return F.coalesce(F.filter(pairs, lambda pair: pair["value"].isNotNull()), F.array().cast("array<struct<skipped:int,value:string>>"))
+
+
+def _blocks(pairs: str) -> Column:
+    n_blocks = F.ceil(F.size(pairs) / BLOCK).cast("int")
+    numbers = F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(numbers, lambda n: F.slice(pairs, n * BLOCK + 1, BLOCK))
 
-def located(values: str, between: str) -> Column:
-    """Where the matches in column `values` are, given the texts between them in `between`."""
-    texts = F.transform(values, lambda value, i: F.struct(value.alias("value"), F.get(between, i).alias("before")))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
 
-    def add(state: Column, text: Column) -> Column:
-        start = state["at"] + F.char_length(text["before"])
-        end = start + F.char_length(text["value"])
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), text["value"].alias("value"))).cast(_FOUND)
-        return F.struct(end.alias("at"), F.concat(state["found"], one).alias("found"))
+def _places(blocks: str) -> Column:
+    length = lambda pair: pair["skipped"] + F.char_length(pair["value"])
+    lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, pair: total + length(pair)))
+    nothing = F.array().cast("array<int>")
+    so_far = lambda lengths: F.aggregate(lengths, F.struct(F.lit(0).alias("at"), nothing.alias("ats")), _add_length, lambda state: state["ats"])
 
-    return F.aggregate(texts, nothing, add, lambda state: state["found"])
+    def placed(block: Column, at: Column) -> Column:
+        ends = so_far(F.transform(block, length))
+        return F.zip_with(block, ends, lambda pair, before: F.struct(
+            (at + before + pair["skipped"]).alias("start"), (at + before + length(pair)).alias("end"), pair["value"].alias("value")
+        ))
+
+    return F.flatten(F.zip_with(blocks, so_far(lengths), placed))
+
+
+def _add_length(state: Column, length: Column) -> Column:
+    """`at` after `length` more characters, and all `ats` up to now."""
+    return F.struct((state["at"] + length).alias("at"), F.concat(state["ats"], F.array(state["at"])).alias("ats"))
 
 
 def _digits(found: Column) -> Column:
@@ -132,16 +184,15 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, min_disclosure: float,
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """`term_key` (a row key) and `terms`, the spans of all revealing terms in that row's text."""
-    key = F.xxhash64("doc_id", "text").alias("term_key")
-    words = texts.select(key, F.explode(_words()).alias("word")).withColumn("term", F.lower("word")).join(revealing, "term")
-    words = stored(words.groupBy("term_key").agg(F.array_join(F.collect_set("word"), "|").alias("words")), "revealing-words")
+    """`row_key` and `terms`, the spans of all revealing terms in that row's text.
+
+    The places of words are joined with the terms, so texts themselves are never shuffled.
+    """
     # Email addresses are matched as a whole, so that no word is found inside them.
-    pattern = F.concat(F.lit(FORMATS["email"] + r"|(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
-    marked = texts.select(key, "text").join(words, "term_key").select("term_key", F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"), F.split("text", pattern, -1).alias("between"))
-    terms = F.filter(located("values", "between"), lambda found: ~F.contains(found["value"], F.lit("@")))
-    spans = F.transform(terms, _span("term")).cast(_SPANS)
-    return marked.select("term_key", spans.alias("terms")).dropDuplicates(["term_key"])
+    parts = F.when(F.contains("text", F.lit("@")), split_at(f"{FORMATS['email']}|{WORD}")).otherwise(split_at(WORD))
+    words = with_places(texts.select("row_key", "text"), {"words": parts}).select("row_key", F.explode("words").alias("word"))
+    words = words.where(~F.contains("word.value", F.lit("@"))).select("row_key", F.lower("word.value").alias("term"), _span("term")(F.col("word")).alias("span"))
+    return words.join(revealing, "term", "left_semi").groupBy("row_key").agg(F.array_sort(F.collect_set("span")).alias("terms"))
 
 
 def mask(text: Column | str, spans: Column | str) -> Column:
@@ -149,12 +200,12 @@ def mask(text: Column | str, spans: Column | str) -> Column:
     mark stands for all of them."""
     text = F.col(text) if isinstance(text, str) else text
     in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("masked"))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
 
     def add(state: Column, span: Column) -> Column:
         kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        marked = F.concat(state["masked"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], marked).otherwise(state["masked"]).alias("masked"))
+        marked = F.concat(state["pieces"], F.array(F.concat(kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], marked).otherwise(state["pieces"]).alias("pieces"))
 
-    rest = lambda state: F.concat(state["masked"], F.substring(text, state["at"] + 1, F.char_length(text)))
+    rest = lambda state: F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, F.char_length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(in_order, begin, add, rest)).otherwise(text)

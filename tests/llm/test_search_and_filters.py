@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from rentlens.llm.personal_data import find_personal_data, mask
+from rentlens.llm.personal_data import find_personal_data, mask, mask_personal_data
 from rentlens.llm.top_scores import top_scores
 from rentlens.llm.toxicity import LexiconMatcher, score_toxicity
 
@@ -105,3 +105,22 @@ def test_revealing_terms_are_masked_wherever_they_stand(spark):
     masked = {r[0]: r[1] for r in docs.join(find_personal_data(docs), "doc_id").select("doc_id", mask("text", "spans")).collect()}
     expected = {i: text.replace("Zanzibo ", "[TERM] ").replace("zanz@example.org", "[EMAIL]") for i, text in rows}
     assert masked == expected | {500: "ask [TERM], not Zanzibos"}
+
+
+def test_long_texts_with_very_many_finds(spark):
+    # Made-up numbers and addresses.
+    rows = [(1, "".join(f"{n} and " for n in range(100_000))), (2, "".join(f"a{n}@example.org, " for n in range(20_000)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = {row["doc_id"]: row["spans"] for row in find_personal_data(docs).collect()}
+    assert spans[1] == [] and len(spans[2]) == 20_000
+    assert all(rows[1][1][s["start"] : s["end"]] == f"a{n}@example.org" for n, s in enumerate(spans[2]))
+    masked = {row["doc_id"]: row["text"] for row in mask_personal_data(docs).collect()}
+    assert masked == {1: rows[0][1], 2: "[EMAIL], " * 20_000}
+
+
+def test_every_row_is_masked_by_its_own_text(spark):
+    # Made-up addresses in rows with equal and missing ids, beside columns with names used inside.
+    rows = [(1, "write to a@example.org", "x", "y"), (1, "or to bb@example.org now", "x", "y"), (None, "c@example.org", "x", "y"), (2, None, "x", "y"), (1, "write to a@example.org", "z", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, row_key string")
+    expected = [(1, "write to [EMAIL]", "x", "y"), (1, "or to [EMAIL] now", "x", "y"), (None, "[EMAIL]", "x", "y"), (2, None, "x", "y"), (1, "write to [EMAIL]", "z", "y")]
+    assert sorted(map(tuple, mask_personal_data(docs).collect()), key=str) == sorted(expected, key=str)
