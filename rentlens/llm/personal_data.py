@@ -32,6 +32,7 @@ SMALL_NUMBER = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 WORD = r"\p{L}{3,}+"
 #: Stands before and after every match while a text is split. No format allows it, nor what replaces it in texts.
 MARK, NO_MARK = "\x01", "\x02"
+TABLE_BITS = 1 << 20
 #: Matches whose places are added up together.
 BLOCK = 256
 
@@ -87,19 +88,23 @@ def _span(kind: str):
 
 def _formats_found(texts: DataFrame) -> DataFrame:
     """`doc_id`, `row_key`, for each kind what its format finds, and the `words` of texts with finds."""
-    parts = {kind: F.when(F.contains("text", F.lit(HINTS[kind])), split_at(pattern)) for kind, pattern in FORMATS.items()}
+    parts = {kind: F.when(F.contains("text", F.lit(HINTS[kind])) & F.col("text").rlike(pattern), split_at(pattern)) for kind, pattern in FORMATS.items()}
     found = with_places(texts.withColumn("text_key", F.xxhash64("text")), parts)
     found = found.select("doc_id", "text", "row_key", "text_key", *(F.filter(kind, _VALID[kind]).alias(kind) for kind in FORMATS))
     return found.withColumn("words", F.when(F.size(F.concat(*FORMATS)) > 0, _terms())).drop("text")
 
 
-def _terms() -> Column:
-    """The different words of `text` outside of email addresses, lower-cased."""
+def _words() -> Column:
+    """The different words of `text` outside of email addresses, as they are written."""
     rest = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", FORMATS["email"], " ")).otherwise(F.col("text"))
-    return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(WORD), 0))
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(WORD), 0))
+
+
+def _terms() -> Column:
+    return F.array_distinct(F.transform(_words(), F.lower))
 
 
-def split_at(pattern: str) -> Column:
+def split_at(pattern: str | Column) -> Column:
     """`text` in pieces: what is before the first match of `pattern`, the match, what is before the next, and so on."""
     return F.split(F.regexp_replace(F.replace("text", F.lit(MARK), F.lit(NO_MARK)), pattern, f"{MARK}$0{MARK}"), MARK, -1)
 
@@ -186,15 +191,30 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, min_disclosure: float,
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     """`row_key` and `terms`, the spans of all revealing terms in that row's text.
 
-    The places of words are joined with the terms, so texts themselves are never shuffled.
+    Texts are never shuffled: a fixed-size table of bits first tells, within each text, which of its
+    words can be terms, and only the places of those are joined with the terms.
     """
+    possible = texts.select("row_key", "text", F.filter(_words(), _in_table(revealing)).alias("possible"))
     # Email addresses are matched as a whole, so that no word is found inside them.
-    parts = F.when(F.contains("text", F.lit("@")), split_at(f"{FORMATS['email']}|{WORD}")).otherwise(split_at(WORD))
-    words = with_places(texts.select("row_key", "text"), {"words": parts}).select("row_key", F.explode("words").alias("word"))
-    words = words.where(~F.contains("word.value", F.lit("@"))).select("row_key", F.lower("word.value").alias("term"), _span("term")(F.col("word")).alias("span"))
+    pattern = F.concat(F.lit(FORMATS["email"] + r"|(?<!\p{L})(?:"), F.array_join("possible", "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.when(F.size("possible") > 0, pattern)
+    words = with_places(possible.select("row_key", "text", pattern.alias("pattern")), {"words": split_at(F.col("pattern"))})
+    # Spark would look for texts without words first, and find all places again for that, if this were a plain explode.
+    words = words.select("row_key", F.explode_outer("words").alias("word")).where(~F.contains("word.value", F.lit("@")))
+    words = words.select("row_key", F.lower("word.value").alias("term"), _span("term")(F.col("word")).alias("span"))
     return words.join(revealing, "term", "left_semi").groupBy("row_key").agg(F.array_sort(F.collect_set("span")).alias("terms"))
 
 
+def _in_table(terms: DataFrame):
+    """Whether a word can be one of the `terms`, by a table of 2^20 bits: a few are set by chance, none is missing."""
+    place = lambda term: F.xxhash64(term).bitwiseAND(TABLE_BITS - 1)
+    group, bit = (lambda term: F.shiftright(place(term), 6).cast("int")), (lambda term: place(term).bitwiseAND(63).cast("int"))
+    bits = terms.groupBy(group(F.col("term"))).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("term")))))
+    table = dict(bits.collect())
+    table = F.from_json(F.lit(str([table.get(i, 0) for i in range(TABLE_BITS // 64)])), "array<long>")
+    return lambda word: F.getbit(F.get(table, group(F.lower(word))), bit(F.lower(word))) == 1
+
+
 def mask(text: Column | str, spans: Column | str) -> Column:
     """`text` with each of its `spans` replaced by its kind in brackets; where spans overlap, one
     mark stands for all of them."""
