@@ -1,9 +1,12 @@
-"""Removing passages that an earlier document already has, line by line.
-
-A line is a sentence or the rest of a text line. Every repeated passage is made up of stretches
-of lines that just reach the minimum passage length, so each text is described by the hashes of
-all its shortest stretches. A stretch that an earlier document has, or that the same text has
-further up, is taken out; together these stretches are exactly the repeated passages.
+"""Removing passages that an earlier document already has, by winnowing over line hashes.
+
+A line is a sentence or the rest of a text line. The windows of a text are the stretches of lines
+that just reach the minimum passage length. Each window selects its least line hash, so two texts
+with a common passage are certain to select a common line in it. Lines that only one text selected
+are done with. Around the others, the windows that selected them are compared as a whole, since a common
+sentence may well be selected in texts that share nothing else. A window that an earlier document
+has, or that the same text has further up, extends the match around its line to both sides; together
+these windows are exactly the repeated passages.
 """
 
 from __future__ import annotations
@@ -30,22 +33,25 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
     A passage stays where it occurs first, in the order of ids and then of positions, and goes
     everywhere else; white space around its lines does not count. All rows and columns are
     kept. A document that only repeats others ends with an empty text. A null text stays null, and a row
-    without an id keeps its text. Rows with equal ids count as one document.
+    without an id keeps its text. Rows with equal ids count as one document. Words are parted by
+    spaces and sentences end with `.`, `!` or `?`, so passages in scripts that use neither are only
+    found where they span enough words by that count.
     """
     lines = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     lines = lines.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    def fingerprinted(batches):
+    def winnowed(batches):
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                starts, ends, hashes, again = shortest_stretches(*hashed_lines(text.as_py()), min_words)
-                columns = [pa.repeat(doc_id, len(starts)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(hashes, mask=again)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "hash"])
-
-    stretches = stored(lines.mapInArrow(fingerprinted, "doc_id long, start int, end int, hash long"), "line-stretches")
-    first = stretches.where("hash is not null").groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = stretches.join(first.where("first < last"), "hash").where("doc_id > first").select("doc_id", "start", "end")
-    later = later.union(stretches.where("hash is null").select("doc_id", "start", "end"))
+                selected = selected_lines(*hashed_lines(text.as_py()), min_words)
+                yield pa.RecordBatch.from_arrays([pa.repeat(doc_id, len(selected[0])), *selected], ["doc_id", "line", "starts", "ends", "hashes"])
+
+    selected = stored(lines.mapInArrow(winnowed, "doc_id long, line long, starts array<int>, ends array<int>, hashes array<long>"), "selected-lines")
+    shared = _in_several(selected.where("line is not null"), "line").select("line")
+    windows = F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"), F.col("hashes").alias("hash")))
+    around = selected.join(shared, "line", "left_semi").select("doc_id", windows)
+    later = around.join(_in_several(around, "hash"), "hash").where("doc_id > first").select("doc_id", "start", "end")
+    later = later.union(selected.where("line is null").select("doc_id", windows).select("doc_id", "start", "end"))
     later = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
 
     def covered(batches):
@@ -62,6 +68,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
     return joined.drop(repeats["_repeating_id"], repeats["_again"])
 
 
+def _in_several(found: DataFrame, key: str) -> DataFrame:
+    """Every `key` that several documents have, with the `first` of them."""
+    return found.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+
+
 def hashed_lines(text: str) -> tuple[np.ndarray, list[int]]:
     """The hash and the number of words of every line."""
     lines = [line.strip() for line in re.findall(LINE, text)]
@@ -69,6 +80,36 @@ def hashed_lines(text: str) -> tuple[np.ndarray, list[int]]:
     return hashes, [line.count(" ") + 1 if line else 0 for line in lines]
 
 
+def selected_lines(hashes: np.ndarray, words: list[int], min_words: int) -> tuple[pa.Array, ...]:
+    """The hash of every selected line, and first lines, ends and hashes of the windows that selected it.
+
+    Windows that the text has further up already come last, without a selected line.
+    """
+    starts, ends, values, again = shortest_stretches(hashes, words, min_words)
+    # Windows move forward only, and so do their selected lines.
+    lines, first = np.unique(least_lines(hashes, starts, ends)[~again], return_index=True)
+    keys, offsets = hashes[lines].view(np.int64).tolist(), [*first, np.count_nonzero(~again)]
+    if again.any():
+        keys, offsets = [*keys, None], [*offsets, len(again)]
+    order = np.argsort(again, kind="stable")
+    lists = (pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(column[order])) for column in (starts.astype(np.int32), ends.astype(np.int32), values))
+    return pa.array(keys, pa.int64()), *lists
+
+
+def least_lines(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The line with the least hash in each window, the rightmost of equals."""
+    order = np.lexsort((-np.arange(len(hashes)), hashes))
+    least = np.argsort(order)
+    lengths, width, found = ends - starts, 1, np.zeros(len(starts), np.int64)
+    # `least` holds the minima of `width` lines in a row; two of those, overlapping, make up a window.
+    while (lengths >= width).any():
+        fits = (lengths >= width) & (lengths < 2 * width)
+        found[fits] = np.minimum(least[starts[fits]], least[ends[fits] - width])
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return order[found]
+
+
 def shortest_stretches(hashes: np.ndarray, words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First line, end (exclusive) and hash of the stretches with `min_words` words that lose them
     without their first or without their last line, and whether the text has the same stretch further up.

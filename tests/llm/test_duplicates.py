@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rentlens.llm.components import connected_components
 from rentlens.llm.near_duplicates import near_duplicate_groups, shingle_set
-from rentlens.llm.repeated_lines import remove_repeated_lines
+from rentlens.llm.repeated_lines import remove_repeated_lines, selected_lines, shortest_stretches
 from rentlens.llm.winnowing import add_fingerprints, likeness
 
 SCHEMA = "doc_id long, text string, n_shingles string, component string, _matches string"
@@ -117,6 +118,19 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in got} == expected
 
 
+def test_every_window_selects_its_least_line():
+    rng = random.Random(9)
+    for _ in range(300):
+        n = rng.randrange(14)
+        hashes = np.array([rng.choice([5, 7, 9, 11, 2**63 + 3]) for _ in range(n)], np.uint64)
+        words = [rng.choice([0, 1, 2, 5, 9]) for _ in range(n)]
+        lines, starts, ends, _ = (column.to_pylist() for column in selected_lines(hashes, words, min_words=8))
+        windows = [(line, *window) for line, *lists in zip(lines, starts, ends) for window in zip(*lists)]
+        assert sorted(window[1:] for window in windows) == sorted(zip(*(x.tolist() for x in shortest_stretches(hashes, words, 8)[:2])))
+        for line, start, end in windows:
+            assert line is None or line == min(hashes[start:end]).astype(np.int64)
+
+
 def test_fingerprints(spark):
     long = " ".join(family(3, 1))
     rows = [(1, long), (2, long.upper()), (3, "some other words " + long), (4, None), (5, "word"), (6, "日本語のテキスト"), (7, "x" * 100_000)]
