@@ -12,6 +12,7 @@ these windows are exactly the repeated passages.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from rentlens.llm.storage import stored
 LINE = r"[^.!?\n]*[.!?\n]+[ \t\r\n]*|[^.!?\n]+"
 #: An odd number, so it has an inverse among 64-bit integers.
 BASE = 0x9E3779B97F4A7C15
+#: Texts whose lines are worked on together.
+TEXTS_AT_ONCE = 256
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -42,14 +45,15 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "d
 
     def winnowed(batches):
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                selected = selected_lines(*hashed_lines(text.as_py()), min_words)
-                yield pa.RecordBatch.from_arrays([pa.repeat(doc_id, len(selected[0])), *selected], ["doc_id", "line", "starts", "ends", "hashes"])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                texts, *selected = selected_lines(*hashed_lines(part.column("text").to_pylist()), min_words)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(texts), *selected], ["doc_id", "line", "starts", "ends", "hashes"])
 
     selected = stored(lines.mapInArrow(winnowed, "doc_id long, line long, starts array<int>, ends array<int>, hashes array<long>"), "selected-lines")
     shared = _in_several(selected.where("line is not null"), "line").select("line")
     windows = F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"), F.col("hashes").alias("hash")))
-    around = selected.join(shared, "line", "left_semi").select("doc_id", windows)
+    around = stored(selected.join(shared, "line", "left_semi").select("doc_id", windows), "shared-lines")
     later = around.join(_in_several(around, "hash"), "hash").where("doc_id > first").select("doc_id", "start", "end")
     later = later.union(selected.where("line is null").select("doc_id", windows).select("doc_id", "start", "end"))
     later = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
@@ -73,27 +77,30 @@ def _in_several(found: DataFrame, key: str) -> DataFrame:
     return found.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
 
 
-def hashed_lines(text: str) -> tuple[np.ndarray, list[int]]:
-    """The hash and the number of words of every line."""
-    lines = [line.strip() for line in re.findall(LINE, text)]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines), np.uint64, len(lines))
-    return hashes, [line.count(" ") + 1 if line else 0 for line in lines]
+def hashed_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the number of words of every line of all `texts`, and the number of its text."""
+    lines = [[line.strip() for line in re.findall(LINE, text)] for text in texts]
+    text, lines = np.repeat(np.arange(len(lines)), [len(of_text) for of_text in lines]), list(chain(*lines))
+    hashes = (xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines)
+    words = (line.count(" ") + 1 if line else 0 for line in lines)
+    return np.fromiter(hashes, np.uint64, len(lines)), np.fromiter(words, np.int64, len(lines)), text
 
 
-def selected_lines(hashes: np.ndarray, words: list[int], min_words: int) -> tuple[pa.Array, ...]:
-    """The hash of every selected line, and first lines, ends and hashes of the windows that selected it.
-
-    Windows that the text has further up already come last, without a selected line.
+def selected_lines(hashes: np.ndarray, words: np.ndarray, text: np.ndarray, min_words: int) -> tuple[pa.Array, ...]:
+    """Every selected line: the number of its text, its hash, and the first lines, ends and hashes of
+    the windows that selected it. Windows that a text has further up already stand without a line.
     """
-    starts, ends, values, again = shortest_stretches(hashes, words, min_words)
+    starts, ends, values, again = shortest_stretches(hashes, words, text, min_words)
+    order, n_new = np.argsort(again, kind="stable"), np.count_nonzero(~again)
+    starts, ends, values = starts[order], ends[order], values[order]
     # Windows move forward only, and so do their selected lines.
-    lines, first = np.unique(least_lines(hashes, starts, ends)[~again], return_index=True)
-    keys, offsets = hashes[lines].view(np.int64).tolist(), [*first, np.count_nonzero(~again)]
-    if again.any():
-        keys, offsets = [*keys, None], [*offsets, len(again)]
-    order = np.argsort(again, kind="stable")
-    lists = (pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(column[order])) for column in (starts.astype(np.int32), ends.astype(np.int32), values))
-    return pa.array(keys, pa.int64()), *lists
+    row = np.concatenate([least_lines(hashes, starts[:n_new], ends[:n_new]), len(hashes) + text[starts[n_new:]]])
+    lines, offsets = np.unique(row, return_index=True)
+    keys = np.append(hashes, np.uint64(0))[np.minimum(lines, len(hashes))].view(np.int64)
+    texts, first_line = text[starts[offsets]], np.searchsorted(text, text[starts])
+    offsets = pa.array(np.append(offsets, len(row)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, pa.array(column)) for column in ((starts - first_line).astype(np.int32), (ends - first_line).astype(np.int32), values))
+    return pa.array(texts), pa.array(keys, mask=lines >= len(hashes)), *lists
 
 
 def least_lines(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -110,27 +117,29 @@ def least_lines(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return order[found]
 
 
-def shortest_stretches(hashes: np.ndarray, words: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def shortest_stretches(hashes: np.ndarray, words: np.ndarray, text: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First line, end (exclusive) and hash of the stretches with `min_words` words that lose them
-    without their first or without their last line, and whether the text has the same stretch further up.
+    without their first or without their last line, and whether their text has the same stretch further up.
 
     Whatever passage of `min_words` words contains a line, one of these stretches lies within the
     passage and contains the line too.
     """
     n = len(hashes)
-    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    ends = np.searchsorted(before, before[:-1] + min_words)
-    starts = np.searchsorted(before, before[1:] - min_words, "right") - 1
-    from_start = np.arange(n)[ends <= n] * (n + 1) + ends[ends <= n]
-    to_end = starts[starts >= 0] * (n + 1) + np.arange(1, n + 1)[starts >= 0]
-    starts, ends = np.divmod(np.union1d(from_start, to_end).astype(np.int64), n + 1)
+    before = np.concatenate([[0], np.cumsum(words)])
+    from_start = np.arange(n), np.searchsorted(before, before[:-1] + min_words)
+    to_end = np.searchsorted(before, before[1:] - min_words, "right") - 1, np.arange(1, n + 1)
+    starts, ends = np.concatenate([from_start, to_end], axis=1)
+    within = (starts >= 0) & (ends <= n)
+    within[within] = text[starts[within]] == text[ends[within] - 1]
+    starts, ends = np.divmod(np.unique(starts[within] * (n + 1) + ends[within]), n + 1)
 
     # Sums of the lines' hashes times powers of BASE, shifted to the same power for every stretch.
     powers, inverses = (np.cumprod(np.full(n + 1, x, np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
     values = ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
-    again = np.ones(len(values), bool)
-    again[np.unique(values, return_index=True)[1]] = False
+    order = np.lexsort((values, text[starts]))
+    again = np.zeros(len(values), bool)
+    again[order[1:]] = (np.diff(values[order]) == 0) & (np.diff(text[starts[order]]) == 0)
     return starts, ends, values, again
 
 

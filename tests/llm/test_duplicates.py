@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.components import connected_components
 from rentlens.llm.near_duplicates import near_duplicate_groups, shingle_set
-from rentlens.llm.repeated_lines import remove_repeated_lines, selected_lines, shortest_stretches
+from rentlens.llm.repeated_lines import remove_repeated_lines, selected_lines
 from rentlens.llm.winnowing import add_fingerprints, likeness
 
 SCHEMA = "doc_id long, text string, n_shingles string, component string, _matches string"
@@ -121,14 +121,19 @@ def test_repeated_lines_equal_brute_force(spark):
 def test_every_window_selects_its_least_line():
     rng = random.Random(9)
     for _ in range(300):
-        n = rng.randrange(14)
+        n = rng.randrange(30)
         hashes = np.array([rng.choice([5, 7, 9, 11, 2**63 + 3]) for _ in range(n)], np.uint64)
-        words = [rng.choice([0, 1, 2, 5, 9]) for _ in range(n)]
-        lines, starts, ends, _ = (column.to_pylist() for column in selected_lines(hashes, words, min_words=8))
-        windows = [(line, *window) for line, *lists in zip(lines, starts, ends) for window in zip(*lists)]
-        assert sorted(window[1:] for window in windows) == sorted(zip(*(x.tolist() for x in shortest_stretches(hashes, words, 8)[:2])))
-        for line, start, end in windows:
-            assert line is None or line == min(hashes[start:end]).astype(np.int64)
+        words, text = np.array([rng.choice([0, 1, 2, 5, 9]) for _ in range(n)], int), np.array(sorted(rng.randrange(4) for _ in range(n)), int)
+        rows = zip(*(column.to_pylist() for column in selected_lines(hashes, words, text, min_words=8)))
+        windows = [(t, line, *window) for t, line, *lists in rows for window in zip(*lists)]
+        expected = set()
+        for t in range(4):
+            own = words[text == t]
+            enough = {(a, b) for a, b in combinations(range(len(own) + 1), 2) if own[a:b].sum() >= 8}
+            expected |= {(t, a, b) for a, b in enough if (a + 1, b) not in enough and own[a] or (a, b - 1) not in enough and own[b - 1]}
+        assert {(t, a, b) for t, _, a, b, _ in windows} <= expected
+        for t, line, a, b, _ in windows:
+            assert line is None or line == min(hashes[text == t][a:b]).astype(np.int64)
 
 
 def test_fingerprints(spark):
