@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.llm.components import connected_components
+from rentlens.llm.rows import row_key, without_rows
 from rentlens.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -51,8 +52,22 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = 80, id_col: str =
     null and it is kept. Rows with equal ids count as one document for `kept`. Other columns are
     ignored.
     """
+    return _grouped_rows(docs, min_percent, id_col, text_col).drop("row_key")
+
+
+def drop_near_duplicate_rows(docs: DataFrame, min_percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without the rows that `near_duplicate_groups` does not keep, each by its own text.
+
+    Rows without an id stay, and so do repeats of a kept row with its id.
+    """
+    rejected = _grouped_rows(docs, min_percent, id_col, text_col).where("not kept")
+    return without_rows(docs, rejected.select("row_key"), id_col, text_col)
+
+
+def _grouped_rows(docs: DataFrame, min_percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The columns of `near_duplicate_groups` and `row_key` (of id and text)."""
     bands = math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - (min_percent / 100) ** BAND_ROWS))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row_key"))
     sketches = stored(texts.mapInArrow(_sketcher(bands), _SKETCH), "shingle-sketches")
 
     classes = (
@@ -72,6 +87,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = 80, id_col: str =
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
+        "row_key",
     )
 
 
@@ -160,6 +176,7 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int) ->
 
 _SKETCH = T.StructType([
     T.StructField("doc_id", T.LongType()),
+    T.StructField("row_key", T.LongType()),
     T.StructField("n_shingles", T.LongType()),
     T.StructField("set_key", T.BinaryType()),
     T.StructField("bands", T.ArrayType(T.LongType())),
@@ -176,8 +193,8 @@ def _sketcher(bands: int):
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 rows.append(_band_keys(signature(shingles, bands * BAND_ROWS), number) if len(shingles) else None)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
+            columns = [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "n_shingles", "set_key", "bands"])
 
     return sketched
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.rows import row_key
 from rentlens.llm.storage import stored
 
 #: Kind -> its format. Quantifiers do not give characters back where that cannot lead to a match,
@@ -59,7 +60,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Every row gets the marks of its own text, also if ids are null or repeat. A null text stays null.
     """
     spans = _found_spans(docs, id_col=id_col, text_col=text_col).where(F.size("spans") > 0).dropDuplicates(["row_key"])
-    joined = docs.join(spans, _row_key(docs[id_col], F.coalesce(docs[text_col], F.lit(""))) == spans["row_key"], "left")
+    joined = docs.join(spans, row_key(docs[id_col], docs[text_col]) == spans["row_key"], "left")
     masked = F.when(spans["spans"].isNull(), docs[text_col]).otherwise(mask(docs[text_col], spans["spans"]))
     return joined.select(*(masked.alias(c) if c == text_col else docs[c] for c in docs.columns))
 
@@ -67,7 +68,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _found_spans(docs: DataFrame, min_disclosure: float = 0.8, min_contexts: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `row_key` (of id and text) and `spans`."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.withColumn("row_key", _row_key(F.col("doc_id"), F.col("text")))
+    texts = texts.withColumn("row_key", row_key("doc_id", "text"))
     found = stored(_formats_found(texts), "personal-data")
     terms = _term_spans(texts, _revealing_terms(texts, found, min_disclosure, min_contexts))
     joined = found.join(terms, "row_key", "left")
@@ -78,10 +79,6 @@ def _found_spans(docs: DataFrame, min_disclosure: float = 0.8, min_contexts: int
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _row_key(doc_id: Column, text: Column) -> Column:
-    return F.xxhash64(doc_id, text)
-
-
 def _span(kind: str):
     return lambda found: F.struct(F.lit(kind).alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
 

@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.rows import row_key, without_rows
 from rentlens.llm.storage import stored
 
 WORD = re.compile(r"[^\W_]+")
-#: Labelled documents that the lexicon and the model are fitted on, at most.
-FIT_DOCUMENTS = 50_000
 #: A term needs so many toxic documents, and this share of its documents must be toxic.
-MIN_TOXIC, MIN_SHARE, MAX_TERMS = 5, 0.9, 5_000
+MIN_TOXIC, MIN_SHARE = 5, 0.9
 #: Shortest beginning of a word that can be a term, and shortest word that may have an error.
 MIN_STEM, MIN_MISSPELLED = 4, 5
 #: Words on either side of a term that tell quotation from abuse.
@@ -35,22 +34,22 @@ FEATURES = ("abusive", "quoted", "misspelled", "share")
 MAX_WORDS = 200_000
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """Score every text from 0 to 1: `doc_id`, `score` and `predicted` (1 from `threshold` on).
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", fit_documents: int = 50_000) -> DataFrame:
+    """Score every text from 0 to 1: `doc_id`, `row_key` (of id and text), `score` and `predicted` (1 from `threshold` on).
 
-    `labels` has `id_col` and `label_col` (0 or 1) for some of `docs`. At most `FIT_DOCUMENTS` of
-    them, chosen by a hash of the id, are used for fitting; all texts are scored. A null or empty
+    `labels` has `id_col` and `label_col` (0 or 1) for some of `docs`. At most `fit_documents` of
+    them, chosen by a hash of the id, are used for fitting, which also bounds the lexicon; all texts are scored. A null or empty
     text has no terms and gets the score of such texts. Without toxic examples every score is 0.
     Null labels are ignored, and of several labels for one id the highest holds. Ids may be null or
     repeat in `docs`; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row_key"))
     examples = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     examples = examples.groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    examples = stored(examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS), "toxicity-examples")
+    examples = stored(examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents), "toxicity-examples")
 
     lexicon = learn_terms(texts.join(F.broadcast(examples), "doc_id"))
-    schema = ", ".join([f"doc_id {texts.schema['doc_id'].dataType.simpleString()}", *(f"{name} double" for name in FEATURES)])
+    schema = ", ".join([f"doc_id {texts.schema['doc_id'].dataType.simpleString()}", "row_key long", *(f"{name} double" for name in FEATURES)])
     found = stored(texts.mapInArrow(_finder(lexicon), schema), "toxicity-terms")
     rows = found.join(F.broadcast(examples), "doc_id").groupBy(*FEATURES, "toxic").count().collect()
     weights = fit_logistic(np.array([row[:4] for row in rows], float).reshape(-1, 4), *np.array([row[4:] for row in rows], float).reshape(-1, 2).T)
@@ -59,7 +58,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, i
     else:
         margin = sum((F.col(name) * float(w) for name, w in zip(FEATURES, weights[1:])), F.lit(float(weights[0])))
         score = 1 / (1 + F.exp(-margin))
-    return found.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
+    return found.select("doc_id", "row_key", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic_rows(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without the rows that `score_toxicity` predicts to be toxic, each by its own text."""
+    toxic = score_toxicity(docs, labels, id_col=id_col, text_col=text_col).where("predicted = 1")
+    return without_rows(docs, toxic.select("row_key"), id_col, text_col)
 
 
 def learn_terms(examples: DataFrame) -> tuple[list[str], list[str]]:
@@ -70,9 +75,8 @@ def learn_terms(examples: DataFrame) -> tuple[list[str], list[str]]:
     lengths = F.sequence(F.lit(MIN_STEM), F.length("term"))
     stems = F.explode(F.transform(lengths, lambda n: F.substring("term", F.lit(1), n))).alias("term")
     stems = counts.where(F.length("term") >= MIN_STEM).select(stems, "toxic", "documents").groupBy("term").agg(*totals)
-    telling = (F.length("term") >= MIN_STEM) & (F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_SHARE * F.col("documents"))
-    best = (t.where(telling).orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect() for t in (counts, stems))
-    found, beginnings = ([row["term"] for row in rows] for rows in best)
+    telling = (F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_SHARE * F.col("documents"))
+    found, beginnings = ([row["term"] for row in t.where(telling).select("term").collect()] for t in (counts, stems))
     return found, beginnings
 
 
@@ -176,6 +180,6 @@ def _finder(lexicon: tuple[list[str], list[str]]):
         for batch in batches:
             rows = [term_features(text.as_py(), matcher) for text in batch.column("text")]
             columns = [pa.array(column, pa.float64()) for column in zip(*rows)] or [pa.array([], pa.float64())] * len(FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *FEATURES])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), *columns], ["doc_id", "row_key", *FEATURES])
 
     return found
