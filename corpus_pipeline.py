@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables_dir) and returns a table. All but the last keep the columns
 of `documents`; each table is written as Parquet and read again as the next stage's documents.
 The last takes its tokenizer from the folder in the environment variable TOKENIZER_DIR.
+
+Ids and texts may be null or repeat, and `documents` may have any other columns: the first four stages
+decide on each row by its own text and keep what has no text. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,31 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.jobs import pack_by_tokens
-from rentlens.llm.near_duplicates import near_duplicate_groups
+from rentlens.llm.near_duplicates import drop_near_duplicate_rows
 from rentlens.llm.personal_data import mask_personal_data as mask_personal_data_in
 from rentlens.llm.repeated_lines import remove_repeated_lines
 from rentlens.llm.storage import stored
-from rentlens.llm.toxicity import score_toxicity
+from rentlens.llm.toxicity import drop_toxic_rows
 from rentlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are not scored as toxic."""
-    scores = score_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return _without(docs, scores.where("predicted = 1"))
+    return drop_toxic_rows(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without passages of earlier ones. A document that had nothing else goes."""
     columns = docs.columns
-    had_text = docs.withColumn("_had_text", F.length(F.trim("text")) > 0)
-    left = remove_repeated_lines(had_text).where("_had_text is not true or length(trim(text)) > 0")
+    had_text = f"{max(columns, key=len)}_had_text"  # longer than any other column's name
+    left = remove_repeated_lines(docs.withColumn(had_text, F.length(F.trim("text")) > 0))
+    left = left.where(~F.coalesce(had_text, F.lit(False)) | (F.length(F.trim("text")) > 0))
     return _measured(left).select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    return drop_near_duplicate_rows(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,11 +68,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = rejected.select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
-
-
 def _measured(docs: DataFrame) -> DataFrame:
     """`docs` with the lengths of their present texts, if they have a column for it."""
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
