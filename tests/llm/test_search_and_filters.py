@@ -37,6 +37,23 @@ def test_lexicon_finds_words_with_one_error():
     assert [matcher[w] for w in ("grumbus", "grumbu", "grumbuus", "grambus", "gurmbs", "zorpling", "table")] == [1, 2, 2, 2, 0, 1, 0]
 
 
+def _one_error_apart(a: str, b: str) -> bool:
+    """Whether one letter put in, left out or replaced turns `a` into `b`, or none."""
+    left_out = {a[:i] + a[i + 1 :] for i in range(len(a))}
+    put_in = any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+    return a == b or b in left_out or put_in or len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+
+
+def test_misspelled_words_equal_plain_edit_distance():
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abc", k=rng.randrange(5, 9)))
+    terms = [word() for _ in range(12)]
+    matcher = LexiconMatcher(terms, [])
+    for candidate in {word() for _ in range(3000)}:
+        expected = 1 if candidate in terms else 2 if any(_one_error_apart(candidate, term) for term in terms) else 0
+        assert matcher[candidate] == expected, candidate
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     neutral = [f"word{i}" for i in range(200)]
