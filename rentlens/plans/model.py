@@ -23,9 +23,19 @@ from rentlens.functions.columns import REGION_KEY
 CATEGORICAL = ("state", REGION_KEY, "type")
 NUMERIC = ("sqfeet", "beds", "baths", "cats_allowed", "dogs_allowed")
 
-# Plausible ranges used to choose training rows (monthly rent in dollars, square feet).
-RENT_RANGE = (100, 20000)
-SQFEET_RANGE = (100, 20000)
+
+@dataclass(frozen=True)
+class Plausible:
+    """What the model believes of a listing.
+
+    Rows are trained on if their monthly `rent` (dollars) and floor area `sqfeet` lie within these
+    ranges. When any row is scored, its floor area is moved into the range, and bedrooms and
+    bathrooms above `rooms` count as that many.
+    """
+
+    rent: tuple[float, float] = (100, 20000)
+    sqfeet: tuple[float, float] = (100, 20000)
+    rooms: float = 10
 
 
 @dataclass(frozen=True)
@@ -33,23 +43,24 @@ class RentModel:
     """A fitted rent model and the held-out error it reached; no pipeline without training rows."""
 
     pipeline: PipelineModel | None
+    plausible: Plausible = Plausible()
     test_rmse: float | None = None
     baseline_rmse: float | None = None
 
 
-def trainable(listings: DataFrame) -> Column:
+def trainable(plausible: Plausible) -> Column:
     """True for rows whose rent and floor area are within the plausible ranges."""
-    return F.col("price").between(*RENT_RANGE) & F.col("sqfeet").between(*SQFEET_RANGE)
+    return F.col("price").between(*plausible.rent) & F.col("sqfeet").between(*plausible.sqfeet)
 
 
-def _features(listings: DataFrame) -> DataFrame:
+def _features(listings: DataFrame, plausible: Plausible) -> DataFrame:
     """Numeric features as doubles, floor area clipped to its plausible range."""
-    lo, hi = SQFEET_RANGE
+    lo, hi = plausible.sqfeet
     return listings.withColumns(
         {
             "f_sqfeet": F.least(F.greatest(F.col("sqfeet").cast("double"), F.lit(float(lo))), F.lit(float(hi))),
-            "f_beds": F.least(F.col("beds").cast("double"), F.lit(10.0)),
-            "f_baths": F.least(F.col("baths").cast("double"), F.lit(10.0)),
+            "f_beds": F.least(F.col("beds").cast("double"), F.lit(float(plausible.rooms))),
+            "f_baths": F.least(F.col("baths").cast("double"), F.lit(float(plausible.rooms))),
             "f_cats": (F.col("cats_allowed") == 1).cast("double"),
             "f_dogs": (F.col("dogs_allowed") == 1).cast("double"),
             "label": F.col("price").cast("double"),
@@ -87,19 +98,20 @@ def _rmse(scored: DataFrame, prediction: Column) -> float:
     return scored.select(F.sqrt(F.avg(F.pow(F.col("label") - prediction, 2)))).first()[0]
 
 
-def fit_rent_model(listings: DataFrame, evaluate: bool = True) -> RentModel:
+def fit_rent_model(listings: DataFrame, evaluate: bool = True, plausible: Plausible = Plausible()) -> RentModel:
     """Fit on plausible rows; with `evaluate`, report held-out RMSE and a mean-rent baseline."""
-    rows = _features(listings.where(trainable(listings)))
+    rows = _features(listings.where(trainable(plausible)), plausible)
     if rows.isEmpty():
-        return RentModel(None)
+        return RentModel(None, plausible)
     if not evaluate:
-        return RentModel(rent_pipeline().fit(rows))
+        return RentModel(rent_pipeline().fit(rows), plausible)
     train, test = split_by_listing(rows)
     model = rent_pipeline().fit(train)
     scored = model.transform(test)
     mean_rent = train.select(F.avg("label")).first()[0]
     return RentModel(
         model,
+        plausible,
         test_rmse=_rmse(scored, F.col("predicted_price")),
         baseline_rmse=_rmse(scored, F.lit(mean_rent)),
     )
@@ -110,5 +122,5 @@ def score_listings(model: RentModel, listings: DataFrame) -> DataFrame:
     if model.pipeline is None:
         scored = listings.withColumn("predicted_price", F.lit(None).cast("double"))
     else:
-        scored = model.pipeline.transform(_features(listings))
+        scored = model.pipeline.transform(_features(listings, model.plausible))
     return scored.select("id", "scraped_at", "state", REGION_KEY, "type", "price", "predicted_price")
