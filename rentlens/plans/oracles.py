@@ -48,3 +48,8 @@ LATEST_REPORTS_LONG_ORACLE = (
     f"WITH latest_posts AS ({LATEST_SIGHTINGS_SQL}), "
     + REPORTS_LONG_ORACLE[len("WITH "):].replace("FROM rental_posts", "FROM latest_posts")
 )
+
+
+def with_latest_listings(sql: str) -> str:
+    """Prefix `sql` with the cleaned latest sighting of every listing as a common table expression."""
+    return f"WITH latest_posts AS ({LATEST_SIGHTINGS_SQL}), " + with_listings(sql)[len("WITH "):].replace("FROM rental_posts", "FROM latest_posts")

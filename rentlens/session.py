@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "rentlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,6 +52,17 @@ def shared_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` below the session's shared folder and read it back, which cuts its lineage.
+
+    Later jobs read the stored rows instead of computing them again, also after an
+    executor is lost.
+    """
+    path = shared_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Where `job` publishes for the input `tables_dir` unless told otherwise.
 

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from rentlens.jobs import market
 from rentlens.plans.amenities import RENT_BY_AMENITY_SQL
-from rentlens.plans.oracles import with_listings
+from rentlens.plans.offers import BEST_OFFERS_SQL, best_offers_by_region
+from rentlens.plans.oracles import with_latest_listings, with_listings
+from rentlens.plans.rent_index import RENT_INDEX_SQL
+from rentlens.plans.rent_map import RENT_MAP_SQL, read_rent_map
+from rentlens.plans.repairs import REPAIRED_LISTINGS_SQL
 from rentlens.plans.supply import ACTIVE_LISTINGS_SQL, PRICE_HISTORY_SQL, SITE_ACTIVITY_SQL
 from rentlens.sources.tables import EXPORT_COLUMNS
 from tests.conftest import assert_same_rows, duck_rows
@@ -23,6 +27,10 @@ STATEMENTS = {
     market.listing_price_history: PRICE_HISTORY_SQL,
     market.region_site_activity: SITE_ACTIVITY_SQL,
     market.rent_by_amenity: with_listings(RENT_BY_AMENITY_SQL),
+    market.best_offers_by_region: with_latest_listings(BEST_OFFERS_SQL),
+    market.like_for_like_rent_index: with_listings(RENT_INDEX_SQL),
+    market.rent_map_tiles: RENT_MAP_SQL,
+    market.repair_listings: REPAIRED_LISTINGS_SQL,
 }
 
 
@@ -88,3 +96,19 @@ def test_ids_in_both_sources_keep_the_crawl(spark, sf001, tmp_path):
     assert got.where(F.col("id") == known).first()["source"] == "crawl"
     assert [row["id"] for row in got.where("source = 'export'").collect()] == [7]
     assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == 3
+
+
+def test_tiles_of_one_level_are_read_alone_and_add_up(spark, odd, scratch_dir):
+    tiles = market.rent_map_tiles(spark, odd, scratch_dir)
+    totals = {row["n"] for row in tiles.groupBy("zoom").agg(F.sum("n_listings").alias("n")).collect()}
+    assert len(totals) == 1
+    one = read_rent_map(spark, scratch_dir, zoom=3)
+    assert all("/zoom=3/" in row["file"] for row in one.select(F.input_file_name().alias("file")).collect())
+    assert one.count() == tiles.where("zoom = 3").count() > 0
+
+
+def test_best_offers_compare_rooms_of_different_kinds(spark):
+    # Made-up homes: (id, price, sqfeet, beds, baths). 2 has less room than 1 for more rent; 4 and 5 are equal.
+    homes = [(1, 900, 700, 2, 1), (2, 950, 700, 1, 1), (3, 800, 600, 1, 1), (4, 900, 500, 1, 2), (5, 900, 500, 1, 2), (6, 99, 900, 9, 9), (7, 900, None, 3, 3)]
+    listings = spark.createDataFrame([(i, "ca", "here", *rest) for i, *rest in homes], "id long, state string, region_first string, price int, sqfeet int, beds int, baths int")
+    assert sorted(row["id"] for row in best_offers_by_region(listings).collect()) == [1, 3, 4, 5]
