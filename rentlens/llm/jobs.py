@@ -19,12 +19,11 @@ from rentlens.llm.license_scan import scan_licenses
 from rentlens.llm.near_duplicates import near_duplicate_groups
 from rentlens.llm.personal_data import FORMATS, find_personal_data
 from rentlens.llm.repeated_lines import remove_repeated_lines
-from rentlens.llm.storage import stored
 from rentlens.llm.token_counts import count_tokens
 from rentlens.llm.token_files import count_ids, read_token_files, write_token_files
 from rentlens.llm.top_scores import top_scores
 from rentlens.llm.toxicity import score_toxicity
-from rentlens.session import shared_dir
+from rentlens.session import shared_dir, stored
 from rentlens.sources.tables import read_table
 
 

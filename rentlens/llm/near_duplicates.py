@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlens.llm.components import connected_components
 from rentlens.llm.rows import row_key, without_rows
-from rentlens.llm.storage import stored
+from rentlens.operators.groups import connected_components
+from rentlens.session import stored
 
 SHINGLE_WORDS = 5
 CIRCLE_BITS = 20

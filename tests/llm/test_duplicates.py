@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentlens.llm.components import connected_components
 from rentlens.llm.near_duplicates import near_duplicate_groups, shingle_set
 from rentlens.llm.repeated_lines import remove_repeated_lines, selected_lines
 from rentlens.llm.winnowing import add_fingerprints, likeness
+from rentlens.operators.groups import connected_components
 
 SCHEMA = "doc_id long, text string, n_shingles string, component string, _matches string"
 
