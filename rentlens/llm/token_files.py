@@ -1,7 +1,7 @@
 """Token ids of a whole corpus, stored in document order as packed binary blocks.
 
-The table has one row for each run of documents: `part` and `run` give its place in the order,
-`doc_ids` and `counts` its documents and their numbers of ids, `n_ids` their sum, `data` the ids
+The table has one row for each run of documents: `part` and `before`, the number of ids of earlier runs
+of its part, give its place in the order, `doc_ids` and `counts` its documents and their numbers of ids, `n_ids` their sum, `data` the ids
 as patched frame-of-reference blocks (`packed_integers.py`) and `block_starts` where they start.
 """
 
@@ -23,37 +23,38 @@ from rentlens.llm.packed_integers import pack, unpack
 from rentlens.llm.pretokens import pieces
 
 END_ID = 0
-#: A run of documents is closed once it has this many ids.
+#: Ids after which a run of documents is closed.
 RUN_IDS = 1 << 18
 #: Pieces that a Python worker remembers before it starts afresh.
 MAX_PIECES = 1_500_000
-_RUN = "part int, run int, n_ids long, doc_ids array<long>, counts array<long>, block_starts array<long>, data binary"
+_RUN = "part int, before long, n_ids long, doc_ids array<long>, counts array<long>, block_starts array<long>, data binary"
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "doc_id", text_col: str = "text", run_ids: int = RUN_IDS) -> None:
     """Encode every text and store the ids at `path`, in ascending order of the documents' ids.
 
     `tokenizer_path` is a file of the tokenizers library with a byte-level BPE model, read here
     and sent to the workers with the function. Every document ends with `END_ID`, also one whose
     text is null or empty. Documents without an id come first; those with equal ids are ordered
-    by text. Other columns are ignored. `path` must not exist yet.
+    by text. Other columns are ignored. `path` must not exist yet. A run of documents is closed once it
+    has `run_ids` ids.
     """
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = _encoder(tokenizer).encode, TaskContext.get().partitionId()
-        run, size, doc_ids, ids = 0, 0, [], []
+        before, size, doc_ids, ids = 0, 0, [], []
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 doc_ids.append(doc_id.as_py())
                 ids.append(encode(text.as_py()) + END_ID.to_bytes(4, "little"))
                 size += len(ids[-1]) // 4
-                if size >= RUN_IDS:
-                    yield _row(part, run, doc_ids, ids)
-                    run, size, doc_ids, ids = run + 1, 0, [], []
+                if size >= run_ids:
+                    yield _row(part, before, doc_ids, ids)
+                    before, size, doc_ids, ids = before + size, 0, [], []
         if doc_ids:
-            yield _row(part, run, doc_ids, ids)
+            yield _row(part, before, doc_ids, ids)
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(runs, _RUN).write.option("compression", "none").parquet(path)
@@ -66,9 +67,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     end included, as little-endian unsigned 32-bit integers in binary form.
     """
     files = spark.read.schema(_RUN).parquet(path)
-    before = F.sum("n_ids").over(Window.orderBy("part", "run")) - F.col("n_ids")
-    starts = files.select("part", "run", before.alias("start"))  # one short row for each run
-    columns = files.join(starts, ["part", "run"]).select("start", "doc_ids", "counts", "block_starts", "data")
+    sizes = files.groupBy("part").agg(F.sum("n_ids").alias("size"))
+    starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
+    # One short row for each task that wrote the files, however many documents there are. The ids themselves are not shuffled.
+    placed = files.join(F.broadcast(starts), "part").withColumn("start", F.col("part_start") + F.col("before"))
+    columns = placed.select("start", "doc_ids", "counts", "block_starts", "data")
     return columns.mapInArrow(_documents, "doc_id long, start long, ids binary")
 
 
@@ -89,10 +92,10 @@ def count_ids(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text
     return texts.mapInArrow(counted, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long")
 
 
-def _row(part: int, run: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
+def _row(part: int, before: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
     values = np.frombuffer(b"".join(ids), "<u4")
     data, block_starts = pack(values)
-    row = {"part": part, "run": run, "n_ids": len(values), "doc_ids": doc_ids, "counts": [len(x) // 4 for x in ids], "block_starts": block_starts, "data": data}
+    row = {"part": part, "before": before, "n_ids": len(values), "doc_ids": doc_ids, "counts": [len(x) // 4 for x in ids], "block_starts": block_starts, "data": data}
     return pa.RecordBatch.from_pylist([row], _ARROW_RUN)
 
 
@@ -155,6 +158,6 @@ def _encoder(tokenizer: str) -> PieceEncoder:
 
 
 _ARROW_RUN = pa.schema([
-    ("part", pa.int32()), ("run", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+    ("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
     ("counts", pa.list_(pa.int64())), ("block_starts", pa.list_(pa.int64())), ("data", pa.binary()),
 ])

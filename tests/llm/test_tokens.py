@@ -115,3 +115,14 @@ def test_batches_keep_to_the_budget(spark):
     sizes = placed.groupby("batch")["padded_tokens"].agg(["sum", "size", "nunique"])
     assert ((sizes["sum"] <= 200) | (sizes["size"] == 1)).all() and (sizes["nunique"] == 1).all()
     assert pack_by_length(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_starts_go_on_over_runs_and_parts(spark, scratch_dir):
+    docs = spark.range(200).selectExpr("id AS doc_id", "repeat('a b ', CAST(id % 7 AS INT)) AS text")
+    write_token_files(docs, tokenizer("byte_bpe_50k.json"), f"{scratch_dir}/ids", run_ids=5)
+    assert spark.read.parquet(f"{scratch_dir}/ids").count() > 50
+    start = 0
+    for row in read_token_files(spark, f"{scratch_dir}/ids").orderBy("doc_id").collect():
+        assert row["start"] == start
+        start += len(row["ids"]) // 4
+    assert start > 200
