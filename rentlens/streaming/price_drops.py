@@ -1,6 +1,7 @@
 """Alerts for listings whose asking rent has dropped, kept correct while sightings arrive in any order.
 
-The stream's state holds every listing's sightings with a rent. A sighting that arrives late takes its
+The stream's state holds every listing's sightings with a rent, in groups of listings: a call for each listing would
+take far longer than its few sightings do. A sighting that arrives late takes its
 place among them, so it can bring an alert, change one or make one wrong. Only such changes are written, to a
 log table like that of the current listings (see `streaming.upsert`): the newest change of a (listing, sighting)
 counts, and one without a price withdraws its alert. The table can be read at any time.
@@ -26,6 +27,8 @@ from rentlens.functions.casts import lenient_int
 from rentlens.streaming.upsert import merge_batch, read_current
 
 CHANGES = "id long, at long, previous_price int, price int"
+#: Groups that listings are dealt to. A checkpoint belongs to one number of groups.
+GROUPS = 256
 LOGGED = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("scraped_at", T.TimestampType()),
@@ -40,7 +43,8 @@ def start_price_drops(raw_stream: DataFrame, target: str, checkpoint_dir: str, s
     """Keep the alerts at `target` up to date from `raw_stream`, the crawl's rows in any order."""
     price = lenient_int("price", raw_stream.schema["price"].dataType)
     sightings = raw_stream.select("id", F.unix_micros("scraped_at").alias("at"), price.alias("price")).where("price is not null")
-    changes = sightings.groupBy("id").applyInPandasWithState(changed_alerts, CHANGES, "sightings binary", "update", GroupStateTimeout.NoTimeout)
+    grouped = sightings.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS))).groupBy("group")
+    changes = grouped.applyInPandasWithState(changed_alerts, CHANGES, "sightings binary", "update", GroupStateTimeout.NoTimeout)
 
     def log(batch: DataFrame, batch_id: int) -> None:
         logged = batch.select("id", F.timestamp_micros("at").alias("scraped_at"), "previous_price", "price", F.lit(batch_id).cast("long").alias("changed_in"))
@@ -57,20 +61,19 @@ def read_price_drops(spark: SparkSession, target: str) -> DataFrame:
 
 
 def changed_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new sightings of one listing change about its alerts."""
-    known = np.frombuffer(state.get[0], np.int64).reshape(-1, 2) if state.exists else np.empty((0, 2), np.int64)
-    new = [batch[["at", "price"]].to_numpy(np.int64) for batch in batches]
+    """What new sightings change about the alerts of one group of listings."""
+    new = pd.concat([batch[["id", "at", "price"]] for batch in batches])
+    known = pd.DataFrame(np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3), columns=new.columns)
     # Copies of a sighting are equal, so any of them will do.
-    seen = np.concatenate([known, *new])
-    seen = seen[np.unique(seen[:, 0], return_index=True)[1]]
-    before, now = drops(known), drops(seen)
-    changes = [(key[0], at, *now.get(at, (None, None))) for at in before.keys() | now.keys() if before.get(at) != now.get(at)]
-    state.update((seen.tobytes(),))
-    yield pd.DataFrame(changes, columns=["id", "at", "previous_price", "price"]).astype({"id": "int64", "at": "int64", "previous_price": "Int32", "price": "Int32"})
-
-
-def drops(sightings: np.ndarray) -> dict[int, tuple[int, int]]:
-    """Time of every sighting with a lower price than the one before -> both prices."""
-    at, price = sightings.T
-    lower = np.flatnonzero(price[1:] < price[:-1])
-    return dict(zip(at[lower + 1].tolist(), zip(price[lower].tolist(), price[lower + 1].tolist())))
+    seen = pd.concat([known, new]).drop_duplicates(["id", "at"]).sort_values(["id", "at"])
+    state.update((seen.to_numpy(np.int64).tobytes(),))
+    both = drops(known).merge(drops(seen), "outer", ["id", "at"], suffixes=("_before", ""))
+    changed = (both["price"] != both["price_before"]) | (both["previous_price"] != both["previous_price_before"])
+    yield both.loc[changed, ["id", "at", "previous_price", "price"]].astype({"previous_price": "Int32", "price": "Int32"})
+
+
+def drops(sightings: pd.DataFrame) -> pd.DataFrame:
+    """The sightings with a lower price than the one before of the same listing, with both prices; expects them in order."""
+    before = sightings.shift()
+    lower = (sightings["id"] == before["id"]) & (sightings["price"] < before["price"])
+    return sightings.assign(previous_price=before["price"])[lower]

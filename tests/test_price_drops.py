@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from rentlens.streaming.price_drops import read_price_drops, start_price_drops
+from rentlens.streaming.price_drops import GROUPS, read_price_drops, start_price_drops
 from rentlens.streaming.reports import listing_row_stream
 
 SCHEMA = "id long, price string, scraped_at timestamp"
@@ -50,3 +50,14 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path, n_batches
         so_far = [row for m in range(n + 1) for row in rows[m::n_batches]]
         assert sorted(map(tuple, read_price_drops(spark, target).collect())) == expected(so_far)
     assert len(expected(rows)) > 20
+
+
+def test_state_has_few_rows_however_many_listings(spark, tmp_path):
+    # Made-up sightings: each of 3,000 listings twice, every third with a lower rent the second time.
+    watch, target, checkpoint = (str(tmp_path / name) for name in ("in", "alerts", "checkpoint"))
+    rows = [(i, "900" if n and i % 3 == 0 else "1000", START + dt.timedelta(days=n)) for i in range(3000) for n in range(2)]
+    spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(watch)
+    query = start_price_drops(listing_row_stream(spark, watch, spark.createDataFrame([], SCHEMA).schema), target, checkpoint)
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= GROUPS
+    assert sorted(map(tuple, read_price_drops(spark, target).collect())) == expected(rows)
