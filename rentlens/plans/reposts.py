@@ -25,5 +25,5 @@ def reposted_homes(listings: DataFrame) -> DataFrame:
 
 
 def _fingerprint(kind: str, text: Column) -> Column:
-    """Stands for a text in joins, so that long ones are not shuffled; null for an empty one."""
-    return F.when(text != "", F.concat(F.lit(kind[0]), F.sha2(text, 256)))
+    """Sixteen bytes that stand for a text in joins, so that long ones are not shuffled; null for an empty one."""
+    return F.when(text != "", F.unhex(F.left(F.sha2(F.concat(F.lit(f"{kind}:"), text), 256), F.lit(32))))

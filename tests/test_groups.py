@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens.operators.groups import connected_components, with_group_value
-from rentlens.plans.reposts import reposted_homes
+from rentlens.plans.reposts import _fingerprint, reposted_homes
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -62,3 +62,10 @@ def test_homes_match_union_find(spark):
     sizes = list(home.values())
     got = reposted_homes(spark.createDataFrame(written, "id long, image_url string, description string"))
     assert sorted(map(tuple, got.collect())) == [(i, home[i], sizes.count(home[i])) for i in range(200)]
+
+
+def test_texts_are_shuffled_as_sixteen_bytes(spark):
+    texts = spark.createDataFrame([("a",), ("long text " * 99,), ("",), (None,)], "text string")
+    prints = texts.select(_fingerprint("picture", F.col("text")), _fingerprint("description", F.col("text"))).collect()
+    assert [[p and len(p) for p in row] for row in prints] == [[16, 16], [16, 16], [None, None], [None, None]]
+    assert len({bytes(p) for row in prints[:2] for p in row}) == 4
