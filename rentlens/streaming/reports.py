@@ -27,8 +27,11 @@ from rentlens.sources.sinks import write_reports
 SummaryReport = Callable[[DataFrame], DataFrame]
 
 
-def listing_row_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Raw listing rows as a stream of Parquet files landing in `source_dir`."""
+def listing_row_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Raw listing rows as a stream of Parquet files landing in `source_dir`.
+
+    Up to `files_per_batch` files that have landed are read side by side in one micro-batch.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
