@@ -57,7 +57,9 @@ def publish_from_summary(out_dir: str, reports: Mapping[str, SummaryReport]) ->
     """A foreachBatch function that rolls `reports` up from the batch's summary and publishes them."""
 
     def publish(summary: DataFrame, batch_id: int) -> None:
-        summary.persist(StorageLevel.MEMORY_AND_DISK)
+        # In one partition, the few rows need no shuffle for a report. A streaming batch's shuffles keep all their partitions,
+        # and the task that writes a report would hold a hash table for each.
+        summary = summary.repartition(1).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             summary.count()  # fill the cache once before the report writes run side by side
             write_reports({name: build(summary) for name, build in reports.items()}, out_dir)
