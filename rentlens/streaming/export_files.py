@@ -14,8 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rentlens.sources.tables import EXPORT_SCHEMA
 
 
-def export_file_stream(spark: SparkSession, watch_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Records of the export files landing in `watch_dir`, as 22 text columns."""
+def export_file_stream(spark: SparkSession, watch_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Records of the export files landing in `watch_dir`, as 22 text columns.
+
+    Up to `files_per_batch` files that have landed are read side by side in one micro-batch.
+    """
     return (
         spark.readStream.schema(EXPORT_SCHEMA)
         .option("header", True)

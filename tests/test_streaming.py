@@ -18,7 +18,7 @@ from rentlens.plans.batch import compute_reports, read_published_reports, report
 from rentlens.sources.tables import read_listing_export, read_table
 from rentlens.streaming.clean_append import start_clean_append
 from rentlens.streaming.export_files import start_export_ingest
-from rentlens.streaming.reports import listing_row_stream, start_report_stream
+from rentlens.streaming.reports import listing_row_stream, publish_from_summary, start_report_stream
 from rentlens.streaming.upsert import merge_batch, newest_snapshot, read_current, start_latest_upsert
 from rentlens.streaming.windowed import start_daily_posts
 
@@ -152,3 +152,39 @@ def test_export_files_read_once_across_restarts(spark, sf01, tmp_path):
         start_export_ingest(spark, str(watch), out, cp).awaitTermination()
         start_export_ingest(spark, str(watch), out, cp).awaitTermination()
     assert _counter(spark.read.parquet(out)) == _counter(read_listing_export(spark, str(watch)))
+
+
+def test_files_that_landed_together_are_read_in_one_batch(spark, tmp_path):
+    # Made-up rows in five files.
+    watch, cp, target = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "current")
+    rows = spark.range(100).select("id", F.current_timestamp().alias("scraped_at"))
+    rows.repartition(5).write.parquet(watch)
+    query = start_latest_upsert(listing_row_stream(spark, watch, rows.schema), target, cp)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [100]
+    assert read_current(spark, target, rows.schema).count() == 100
+
+
+def test_export_files_that_landed_together_are_read_in_one_batch(spark, tmp_path):
+    # Made-up export files of one record each.
+    watch, out, cp = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "cp")
+    watch.mkdir()
+    for i in range(4):
+        (watch / f"{i}.csv").write_text(f"id,url\n{i},https://listing.example.org/{i}\n", encoding="utf-8")
+    query = start_export_ingest(spark, str(watch), out, cp)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == ["0", "1", "2", "3"]
+
+
+def test_reports_are_rolled_up_from_one_partition(spark, tmp_path):
+    partitions = []
+
+    def build(summary):
+        partitions.append(summary.rdd.getNumPartitions())
+        return summary.groupBy("state").count()
+
+    summary = spark.range(40).select((F.col("id") % 4).alias("state")).repartition(8)
+    publish_from_summary(str(tmp_path), {"counts": build})(summary, 0)
+    assert partitions == [1]
+    assert _counter(spark.read.parquet(f"{tmp_path}/counts")) == Counter({(i, 10): 1 for i in range(4)})
