@@ -23,6 +23,7 @@ from rentlens.operators.cleaning import clean_listings
 from rentlens.plans.analytics import summary_to_state_summary
 from rentlens.plans.reports import REPORTS, report_from_summary
 from rentlens.sources.sinks import write_reports
+from rentlens.streaming.state import small_state
 
 SummaryReport = Callable[[DataFrame], DataFrame]
 
@@ -93,4 +94,5 @@ def start_report_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with small_state(raw_stream.sparkSession):
+        return writer.start()

@@ -18,7 +18,8 @@ from rentlens.plans.batch import compute_reports, read_published_reports, report
 from rentlens.sources.tables import read_listing_export, read_table
 from rentlens.streaming.clean_append import start_clean_append
 from rentlens.streaming.export_files import start_export_ingest
-from rentlens.streaming.reports import listing_row_stream, publish_from_summary, start_report_stream
+from rentlens.streaming.reports import listing_row_stream, publish_from_summary, start_report_stream, summary_reports
+from rentlens.streaming.state import SMALL_STATE_PARTITIONS
 from rentlens.streaming.upsert import merge_batch, newest_snapshot, read_current, start_latest_upsert
 from rentlens.streaming.windowed import start_daily_posts
 
@@ -188,3 +189,23 @@ def test_reports_are_rolled_up_from_one_partition(spark, tmp_path):
     publish_from_summary(str(tmp_path), {"counts": build})(summary, 0)
     assert partitions == [1]
     assert _counter(spark.read.parquet(f"{tmp_path}/counts")) == Counter({(i, 10): 1 for i in range(4)})
+
+
+def _state_partitions(query):
+    return {state["numShufflePartitions"] for p in query.recentProgress for state in p["stateOperators"]}
+
+
+def test_report_stream_keeps_its_small_state_in_few_partitions(spark, landed, tmp_path):
+    raw, _, land = landed
+    watch, cp, out = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "out")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        land(0, watch)
+        wanted = {"state_summary": summary_reports()["state_summary"]}
+        query = start_report_stream(listing_row_stream(spark, watch, raw.schema), cp, out, wanted)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _state_partitions(query) == {SMALL_STATE_PARTITIONS}
