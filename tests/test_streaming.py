@@ -209,3 +209,18 @@ def test_report_stream_keeps_its_small_state_in_few_partitions(spark, landed, tm
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert _state_partitions(query) == {SMALL_STATE_PARTITIONS}
+
+
+def test_daily_posts_keep_their_open_days_in_few_partitions(spark, landed, tmp_path):
+    raw, _, land = landed
+    watch, cp, out = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "out")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        land(0, watch)
+        query = start_daily_posts(listing_row_stream(spark, watch, raw.schema), out, cp)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _state_partitions(query) == {SMALL_STATE_PARTITIONS}
